@@ -7,6 +7,7 @@ small dimension and the join is planned as a broadcast of it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -42,8 +43,11 @@ def _dash(name: str):
     return F.col(name) == F.lit(DASH)
 
 
-def clean_rival_film(sheet: DataFrame, strict: bool = True) -> DataFrame:
-    """Typed film-sheet rows: yuan, counts, dash-as-zero price and occupancy x 100."""
+def clean_rival_film(sheet: DataFrame, strict: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed film-sheet rows: yuan, counts, dash-as-zero price and occupancy x 100.
+
+    ``keep`` names extra sheet columns to carry along (e.g. ``source_file``).
+    """
     return sheet.select(
         "compete_cinema_code",
         "compete_cinema_name",
@@ -59,25 +63,31 @@ def clean_rival_film(sheet: DataFrame, strict: bool = True) -> DataFrame:
         .alias("occupancy"),
         _date("film_date", strict),
         _date("fetch_date", strict),
+        *keep,
     )
 
 
-def clean_rival_total(sheet: DataFrame, strict: bool = True) -> DataFrame:
+def clean_rival_total(sheet: DataFrame, strict: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     return sheet.select(
         "compete_cinema_code",
         "compete_cinema_name",
         text_to_long("session", "session", strict).alias("session"),
         _date("film_date", strict),
         _date("fetch_date", strict),
+        *keep,
     )
 
 
-def ingest_rival_film(sheet: DataFrame, rival_links: DataFrame, strict: bool = True) -> DataFrame:
-    return clean_rival_film(tracked(sheet, rival_links), strict)
+def ingest_rival_film(
+    sheet: DataFrame, rival_links: DataFrame, strict: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
+    return clean_rival_film(tracked(sheet, rival_links), strict, keep)
 
 
-def ingest_rival_total(sheet: DataFrame, rival_links: DataFrame, strict: bool = True) -> DataFrame:
-    return clean_rival_total(tracked(sheet, rival_links), strict)
+def ingest_rival_total(
+    sheet: DataFrame, rival_links: DataFrame, strict: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
+    return clean_rival_total(tracked(sheet, rival_links), strict, keep)
 
 
 def snapshot_for_run(rival_rows: DataFrame, date_rules: DataFrame, as_of: dt.date | str) -> DataFrame:
