@@ -19,11 +19,23 @@ from marquee.schemas import LATEST_YES
 
 
 def version_rank() -> Column:
-    """Ordering of the versions of one screening: newest export, latest flag, newest write."""
+    """Ordering of the versions of one screening: newest export, latest flag, newest write.
+
+    Versions tied on all three are ordered by their remaining columns, so the
+    choice is deterministic (a retried task or a replayed batch picks the same
+    row); only exact repeats stay tied, and they are the same row.
+    """
+    tiebreak = [
+        F.coalesce(F.col(c), F.lit(-1)) for c in ("people", "bo", "seats", "occupancy")
+    ] + [
+        F.coalesce(F.col(c), F.lit(""))
+        for c in ("status", "is_latest", "show_time", "film_name", "hall_name", "pos_cinema_name")
+    ]
     return F.struct(
         F.col("export_date"),
         F.coalesce(F.col("is_latest") == F.lit(LATEST_YES), F.lit(False)),
         F.col("updated_at"),
+        *tiebreak,
     )
 
 
@@ -31,6 +43,8 @@ def latest_state(exports: DataFrame, columns: Sequence[str] | None = None) -> Da
     """One row per session_id: the chosen version, with the requested columns."""
     cols = list(columns or EXPORT_COLUMNS)
     carried = [c for c in cols if c != "session_id"]
+    ranked = [c for c in EXPORT_COLUMNS if c != "session_id"]
+    exports = exports.select("session_id", *ranked)
     chosen = F.max_by(F.struct(*carried), version_rank()).alias("v")
     return exports.groupBy("session_id").agg(chosen).select("session_id", *[f"v.{c}" for c in carried])
 

@@ -93,9 +93,11 @@ def current_session_state(spark: SparkSession, data_dir: str, location: str | No
     state = VersionedTable(spark, f"{root}/state", SESSION_EXPORTS)
     merged = AppendTable(spark, f"{root}/merged_exports", _MERGED)
     exports = _exports(spark, data_dir)
-    done = merged.read()
-    pending = exports.join(done, "export_date", "left_anti")
-    pending_dates = [r.export_date for r in pending.select("export_date").distinct().collect()]
+    # Export dates form a calendar: both lists stay small whatever the data volume.
+    done = {r.export_date for r in merged.read().collect()}
+    delivered = {r.export_date for r in exports.select("export_date").distinct().collect()}
+    pending_dates = sorted(delivered - done)
+    pending = exports.where(F.col("export_date").isin(pending_dates))
     if pending_dates or state.latest_version() is None:
         previous = state.latest_version()
         version = 0 if previous is None else previous + 1

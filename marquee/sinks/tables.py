@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.storage import list_dirs, path_exists, write_marker
+from marquee.storage import list_dirs, path_exists, read_marker, write_marker
 
 COMMITTED = "_COMMITTED"
 
 
 def _read_marker(spark: SparkSession, path: str) -> str:
-    return "".join(r.value for r in spark.read.text(path).collect()).strip()
+    return read_marker(spark, path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
