@@ -186,8 +186,16 @@ def rival_snapshot_coverage(rival_film: DataFrame, rival_total: DataFrame, rival
     """Per snapshot day: tracked rivals present in each sheet or missing from both."""
     tracked = rival_links.select("compete_cinema_code").distinct()
     film = rival_film.select("fetch_date", "compete_cinema_code").distinct().withColumn("f", F.lit(1))
-    total = rival_total.select("fetch_date", "compete_cinema_code").distinct().withColumn("t", F.lit(1))
-    present = film.join(total, ["fetch_date", "compete_cinema_code"], "full")
+    total = (
+        rival_total.select(F.col("fetch_date").alias("t_date"), F.col("compete_cinema_code").alias("t_code"))
+        .distinct().withColumn("t", F.lit(1))
+    )
+    # A missing snapshot date is a day of its own, so keys match null-safely.
+    present = film.join(
+        total,
+        film["fetch_date"].eqNullSafe(total["t_date"]) & (film["compete_cinema_code"] == total["t_code"]),
+        "full",
+    ).select(F.coalesce("fetch_date", "t_date").alias("fetch_date"), "f", "t")
     per_day = present.groupBy("fetch_date").agg(
         F.count("f").alias("in_film"), F.count("t").alias("in_total"),
         F.count(F.lit(1)).alias("in_either"),

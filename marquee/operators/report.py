@@ -46,7 +46,10 @@ def with_position(df: DataFrame, keys: Sequence[str], partitions: int | None = N
 
 
 def report_order(rows: DataFrame) -> DataFrame:
-    return with_position(rows.select(*REPORT_COLUMNS), REPORT_ORDER).select(
+    """Rows with their report position. Rows tied on the report keys are
+    ordered by their remaining columns, so a rerun numbers them the same way."""
+    tiebreak = [c for c in REPORT_COLUMNS if c not in REPORT_ORDER]
+    return with_position(rows.select(*REPORT_COLUMNS), REPORT_ORDER + tiebreak).select(
         "position", *REPORT_COLUMNS
     )
 
