@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marquee.functions import percent_4, ratio, round_half_even
 from marquee.operators import rivals as rv
 from marquee.operators import sessions as ss
-from marquee.schemas import REPORT_COLUMNS
+from marquee.schemas import MONEY, REPORT_COLUMNS
 
 
 def active_cinemas(cinemas: DataFrame) -> DataFrame:
@@ -43,14 +43,6 @@ def rival_pairs_active(rival_links: DataFrame, cinemas: DataFrame) -> DataFrame:
     )
 
 
-def literal_targets(spark, as_of: dt.date | str, films: Sequence[str]) -> DataFrame:
-    """(fetch_date, film_name) targets for one run date and a list of films."""
-    rows = [(str(as_of), f) for f in dict.fromkeys(films)]
-    return spark.createDataFrame(rows, "fetch_date string, film_name string").select(
-        F.col("fetch_date").cast("date").alias("fetch_date"), "film_name"
-    )
-
-
 def report_keys(targets: DataFrame, days: DataFrame) -> DataFrame:
     """(fetch_date, film_name, film_date): each target film for each reported day."""
     return targets.distinct().join(days.distinct(), "fetch_date")
@@ -70,8 +62,7 @@ def date_spine(
     cinemas: DataFrame, date_rules: DataFrame, as_of: dt.date | str, films: Sequence[str]
 ) -> DataFrame:
     """Every operating cinema x target film x reported day, with or without sales."""
-    spark = cinemas.sparkSession
-    keys = report_keys(literal_targets(spark, as_of, films), ss.report_days(date_rules, [as_of]))
+    keys = literal_keys(date_rules, as_of, films)
     run_dates = F.array(F.lit(as_of).cast("date"))
     return expand_to_keys(
         active_cinemas(cinemas).select("cinema_code", "cinema_name", "vista_cinema_name"),
@@ -109,6 +100,35 @@ def _metrics(rows: DataFrame) -> DataFrame:
     ).select(*REPORT_COLUMNS)
 
 
+def literal_keys(date_rules: DataFrame, as_of: dt.date | str, films: Sequence[str]) -> DataFrame:
+    """(fetch_date, film_name, film_date) for one run date and a list of films."""
+    days = ss.report_days(date_rules, [as_of])
+    film_array = F.array(*[F.lit(f) for f in dict.fromkeys(films)]).cast("array<string>")
+    return days.select("fetch_date", F.explode(film_array).alias("film_name"), "film_date")
+
+
+def title_day_totals(kept: DataFrame) -> DataFrame:
+    """One pass over the kept export rows: per run date, day, cinema and title
+    (null titles form their own group), the sums and screening count.
+
+    Both the film figures and the all-film cinema counts derive from this
+    aggregate, so the export is scanned and shuffled once.
+    """
+    rows = kept.where(F.col("pos_cinema_name").isNotNull())
+    title = F.when(F.col("film_name").isNotNull(), F.col("film_key"))
+    return rows.groupBy(
+        F.col("export_date").alias("fetch_date"),
+        F.col("business_day").alias("film_date"),
+        F.col("pos_cinema_name").alias("vista_cinema_name"),
+        title.alias("film_name"),
+    ).agg(
+        F.sum(F.col("bo").cast(MONEY)).alias("bo"),
+        F.sum("people").alias("people"),
+        F.sum("seats").alias("seats"),
+        F.count(F.lit(1)).alias("session"),
+    )
+
+
 def compare(
     exports: DataFrame,
     date_rules: DataFrame,
@@ -117,36 +137,30 @@ def compare(
     rival_film: DataFrame,
     rival_total: DataFrame,
     baselines: DataFrame,
-    targets: DataFrame,
+    keys: DataFrame,
     run_dates: Column,
     run_date_list: Sequence[dt.date | str] | None = None,
 ) -> DataFrame:
-    """Comparison rows for a table of (fetch_date, film_name) targets.
+    """Comparison rows for a table of (fetch_date, film_name, film_date) report keys.
 
     ``rival_film`` and ``rival_total`` are ingested (typed, tracked) rows.
-    ``run_date_list``, when known up front, prunes every scan to those dates.
+    ``run_dates`` is an array column of the keys' run dates; ``run_date_list``,
+    when known up front, prunes every scan to those dates.
     """
-    days = ss.report_days(date_rules, run_date_list)
-    days = days.join(targets.select("fetch_date").distinct(), "fetch_date", "left_semi")
-    keys = report_keys(targets, days)
+    days = keys.select("fetch_date", "film_date").distinct()
     if run_date_list is not None:
         dates = [F.lit(d).cast("date") for d in run_date_list]
         exports = exports.where(F.col("export_date").isin(dates))
         rival_film = rival_film.where(F.col("fetch_date").isin(dates))
         rival_total = rival_total.where(F.col("fetch_date").isin(dates))
 
-    kept = ss.kept_rows(exports, days)
-    film_totals = ss.own_film_day_totals(kept, targets).select(
-        F.col("export_date").alias("fetch_date"),
-        F.col("business_day").alias("film_date"),
-        F.col("pos_cinema_name").alias("vista_cinema_name"),
-        "film_name", "bo", "people", "seats", "session",
+    totals = title_day_totals(ss.kept_rows(exports, days))
+    film_totals = totals.join(
+        keys.select("fetch_date", "film_date", "film_name").distinct(),
+        ["fetch_date", "film_date", "film_name"], "left_semi",
     )
-    cinema_totals = ss.own_cinema_day_totals(kept).select(
-        F.col("export_date").alias("fetch_date"),
-        F.col("business_day").alias("film_date"),
-        F.col("pos_cinema_name").alias("vista_cinema_name"),
-        "cinema_session",
+    cinema_totals = totals.groupBy("fetch_date", "film_date", "vista_cinema_name").agg(
+        F.sum("session").alias("cinema_session")
     )
     base = baselines.select("cinema_code", "avg_session")
 
@@ -162,7 +176,10 @@ def compare(
         .select(
             "fetch_date", "film_date", "cinema_code", "cinema_name",
             F.lit("").alias("compete_cinema_code"), F.lit("").alias("compete_cinema_name"),
-            "film_name", "bo", "people", "session",
+            "film_name",
+            F.coalesce("bo", F.lit(0)).alias("bo"),
+            F.coalesce("people", F.lit(0)).alias("people"),
+            "session",
             percent_4(ratio("people", "seats")).alias("occupancy"),
             "cinema_session", "avg_session",
         )
@@ -208,7 +225,6 @@ def presale_comparison(
     export = ss.select_export(exports, as_of)
     if strict:
         ss.require_readable_show_times(export)
-    targets = literal_targets(spark, as_of, films)
     return compare(
         export,
         date_rules,
@@ -217,7 +233,7 @@ def presale_comparison(
         rv.ingest_rival_film(rival_film_sheet, rival_links),
         rv.ingest_rival_total(rival_total_sheet, rival_links),
         baselines,
-        targets,
+        literal_keys(date_rules, as_of, films),
         F.array(F.lit(as_of).cast("date")),
         [as_of],
     )
@@ -253,6 +269,6 @@ def presale_comparison_all_films(
         rv.ingest_rival_film(rival_film_sheet, rival_links),
         rv.ingest_rival_total(rival_total_sheet, rival_links),
         baselines,
-        targets,
+        report_keys(targets, ss.report_days(date_rules)),
         run_dates_column(date_rules.select("fetch_date")),
     )

@@ -46,12 +46,14 @@ def test_multi_date_equals_union_of_single_dates(spark):
         [("2020-08-11", fx.FILM), ("2020-08-10", fx.FILM)], "fetch_date string, film_name string"
     ).select(F.col("fetch_date").cast("date"), "film_name")
     from marquee.operators import rivals as rv
+    from marquee.operators import sessions as ss
 
     both = cmp.compare(
         t["session_exports"], t["date_rules"], t["cinemas"], t["rival_links"],
         rv.ingest_rival_film(t["rival_film_sheet"], t["rival_links"]),
         rv.ingest_rival_total(t["rival_total_sheet"], t["rival_links"]),
-        t["baselines"], targets, cmp.run_dates_column(targets),
+        t["baselines"], cmp.report_keys(targets, ss.report_days(t["date_rules"])),
+        cmp.run_dates_column(targets),
     )
     single = _run(spark).unionByName(_run(spark, as_of="2020-08-10"))
     assert sorted(both.collect()) == sorted(single.collect())
