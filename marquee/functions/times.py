@@ -17,12 +17,23 @@ DAY_START_HOUR = 6
 
 
 def parse_show_time(text: Column | str) -> Column:
-    """timestamp_ntz of the text, or null when it is null, empty or no real time."""
+    """timestamp_ntz of the text, or null when it is null, empty or no real time.
+
+    One regex test checks the shape; the six fields are then cut out with
+    plain ``substring_index`` calls, which cost far less than one regex
+    extraction per field.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    part = [F.regexp_extract(t, SHOW_TIME_FIELDS, i).try_cast("int") for i in range(1, 7)]
-    ts = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
+    cut = F.substring_index
+    day, clock = cut(t, " ", 1), cut(t, " ", -1)
+    fields = [
+        cut(day, "-", 1), cut(cut(day, "-", 2), "-", -1), cut(day, "-", -1),
+        cut(clock, ":", 1), cut(cut(clock, ":", 2), ":", -1), cut(clock, ":", -1),
+    ]
+    part = [f.try_cast("int") for f in fields]
+    ts = F.try_make_timestamp_ntz(*part)
     # make_timestamp rolls second 60 into the next minute; a clock never shows it.
-    return F.when(part[5] < 60, ts)
+    return F.when(t.rlike(SHOW_TIME_FIELDS) & (part[5] < 60), ts)
 
 
 def business_day(ts: Column | str, day_start_hour: int = DAY_START_HOUR) -> Column:

@@ -42,9 +42,14 @@ def stored_run_keys(history: DataFrame, run_dates: Sequence, films: Sequence[str
 
 def cumulative_union(history: DataFrame, fresh: DataFrame, films: Sequence[str]) -> DataFrame:
     """Stored rows of the films, except run dates and films present in ``fresh``,
-    plus every fresh row. Fresh rows replace stored ones; repeats stay as stored."""
+    plus every fresh row. Fresh rows replace stored ones; repeats stay as stored.
+
+    The fresh (run date, film) keys number at most run dates x films, so they
+    are broadcast: the growing history is filtered in place, never shuffled
+    on a key with a handful of values.
+    """
     kept = history.where(F.col("film_name").isin(list(films))).join(
-        fresh.select(*RUN_KEYS).distinct(), RUN_KEYS, "left_anti"
+        F.broadcast(fresh.select(*RUN_KEYS).distinct()), RUN_KEYS, "left_anti"
     )
     return kept.select(*REPORT_COLUMNS).unionByName(fresh.select(*REPORT_COLUMNS))
 

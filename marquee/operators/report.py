@@ -19,16 +19,26 @@ def with_position(df: DataFrame, keys: Sequence[str], partitions: int | None = N
     """Adds a gapless 1-based ``position`` in ascending order of ``keys``.
 
     Distributed: rows are range-partitioned on the keys and sorted inside each
-    partition; each row's position is its rank inside the partition plus the
-    sizes of all earlier partitions. Only one count per partition meets in a
-    single task, never the rows. Rows tied on every key take their tied
-    places in any order. Text orders by code point.
+    partition, where ``monotonically_increasing_id`` numbers them in order
+    (its high bits are the partition, its low bits the row's place in it). The
+    numbered rows are checkpointed to the shared folder, so the partition
+    sizes and the row numbers come from the same materialised rows. Each
+    row's position is its place in its partition plus the sizes of all
+    earlier partitions; only one count per partition meets in one task.
+    Rows tied on every key take their tied places in any order. Text orders
+    by code point.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id())
-    in_part = Window.partitionBy("__part").orderBy(*keys)
-    ranked = ordered.withColumn("__rank", F.row_number().over(in_part))
-    sizes = ranked.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    numbered = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("__id", F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright("__id", 33))
+        .withColumn("__rank", F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1))
+        .drop("__id")
+        .checkpoint(eager=True)
+    )
+    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.withColumn(
         "__offset",
         F.coalesce(
@@ -39,7 +49,7 @@ def with_position(df: DataFrame, keys: Sequence[str], partitions: int | None = N
         ),
     ).select("__part", "__offset")
     return (
-        ranked.join(F.broadcast(offsets), "__part")
+        numbered.join(F.broadcast(offsets), "__part")
         .withColumn("position", (F.col("__offset") + F.col("__rank")).cast("long"))
         .drop("__part", "__rank", "__offset")
     )

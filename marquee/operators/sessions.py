@@ -125,14 +125,15 @@ def report_days(date_rules: DataFrame, run_dates: Sequence[dt.date | str] | None
 def kept_rows(exports: DataFrame, days: DataFrame) -> DataFrame:
     """Open latest rows whose (export date, business day) is a reported rule.
 
-    ``days`` is the tiny rule table; the semi join is planned as a broadcast
-    of it, so the export side is never shuffled for this step.
+    ``days`` holds the reported (run date, business day) rules: a calendar,
+    a handful of rows per run date. It is broadcast, so the export side is
+    never shuffled on these few, heavily repeated keys.
     """
     rows = open_latest_rows(exports)
     return rows.join(
-        days.select(
+        F.broadcast(days.select(
             F.col("fetch_date").alias("export_date"), F.col("film_date").alias("business_day")
-        ),
+        )),
         ["export_date", "business_day"],
         "left_semi",
     )
