@@ -112,11 +112,12 @@ def title_day_totals(kept: DataFrame) -> DataFrame:
     (null titles form their own group), the sums and screening count.
 
     Both the film figures and the all-film cinema counts derive from this
-    aggregate, so the export is scanned and shuffled once.
+    aggregate, so the export is scanned and shuffled once. Rows without a
+    cinema name keep a null-cinema group: they never match a cinema, but
+    their titles still count as films on sale.
     """
-    rows = kept.where(F.col("pos_cinema_name").isNotNull())
     title = F.when(F.col("film_name").isNotNull(), F.col("film_key"))
-    return rows.groupBy(
+    return kept.groupBy(
         F.col("export_date").alias("fetch_date"),
         F.col("business_day").alias("film_date"),
         F.col("pos_cinema_name").alias("vista_cinema_name"),
@@ -155,6 +156,21 @@ def compare(
         rival_total = rival_total.where(F.col("fetch_date").isin(dates))
 
     totals = title_day_totals(ss.kept_rows(exports, days))
+    return assemble(totals, cinemas, rival_links, rival_film, rival_total, baselines, keys, run_dates)
+
+
+def assemble(
+    totals: DataFrame,
+    cinemas: DataFrame,
+    rival_links: DataFrame,
+    rival_film: DataFrame,
+    rival_total: DataFrame,
+    baselines: DataFrame,
+    keys: DataFrame,
+    run_dates: Column,
+) -> DataFrame:
+    """Comparison rows from per-title day totals and the report keys."""
+    totals = totals.where(F.col("vista_cinema_name").isNotNull())
     film_totals = totals.join(
         keys.select("fetch_date", "film_date", "film_name").distinct(),
         ["fetch_date", "film_date", "film_name"], "left_semi",
@@ -259,16 +275,25 @@ def presale_comparison_all_films(
     rival_total_sheet: DataFrame,
     baselines: DataFrame,
 ) -> DataFrame:
-    """The comparison for every run date of the rules and every film on sale, in one plan."""
-    targets = selling_films(exports, date_rules)
-    return compare(
-        exports,
-        date_rules,
+    """The comparison for every run date of the rules and every film on sale, in one plan.
+
+    The films on sale each run date are read off the same per-title aggregate
+    that feeds the figures, so the exports are scanned once.
+    """
+    days = ss.report_days(date_rules)
+    totals = title_day_totals(ss.kept_rows(exports, days))
+    targets = (
+        totals.where(F.col("film_name").isNotNull() & (F.col("film_name") != F.lit("")))
+        .select("fetch_date", "film_name")
+        .distinct()
+    )
+    return assemble(
+        totals,
         cinemas,
         rival_links,
         rv.ingest_rival_film(rival_film_sheet, rival_links),
         rv.ingest_rival_total(rival_total_sheet, rival_links),
         baselines,
-        report_keys(targets, ss.report_days(date_rules)),
+        report_keys(targets, days),
         run_dates_column(date_rules.select("fetch_date")),
     )

@@ -127,9 +127,13 @@ def kept_rows(exports: DataFrame, days: DataFrame) -> DataFrame:
 
     ``days`` holds the reported (run date, business day) rules: a calendar,
     a handful of rows per run date. It is broadcast, so the export side is
-    never shuffled on these few, heavily repeated keys.
+    never shuffled on these few, heavily repeated keys. Rows whose show time
+    cannot be read have a null business day and match no rule, so no
+    separate filter (which would evaluate the parse once more) is needed.
     """
-    rows = open_latest_rows(exports)
+    rows = with_show_time(exports).where(is_open_latest()).withColumn(
+        "film_key", clean_title("film_name")
+    )
     return rows.join(
         F.broadcast(days.select(
             F.col("fetch_date").alias("export_date"), F.col("film_date").alias("business_day")
