@@ -205,3 +205,20 @@ def late_session_corrections(exports: DataFrame) -> DataFrame:
         (F.col("people_after") - F.col("people_before")).alias("people_change"),
         "bo_before", "bo_after",
     )
+
+
+def presale_velocity(exports: DataFrame) -> DataFrame:
+    """Tickets gained per day between consecutive exports, per cinema, film and day.
+
+    From the per-export totals: the gain since the previous export that has a
+    row for the same cinema, film and business day, divided by the days
+    between the two exports. The first export of a cell has no velocity.
+    """
+    changes = presale_day_over_day_change(exports)
+    gap = F.datediff("export_date", "prev_export_date")
+    return changes.select(
+        "export_date", "business_day", "pos_cinema_name", "film_name", "people",
+        "prev_export_date", "change", gap.alias("days_between"),
+        F.datediff("business_day", "export_date").cast("int").alias("days_ahead"),
+        (F.col("change") / gap).alias("tickets_per_day"),
+    )

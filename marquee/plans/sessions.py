@@ -182,3 +182,8 @@ def presale_day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame
 def latest_screening_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state computed directly from the exports, without storing it."""
     return latest_state(_exports(spark, data_dir))
+
+
+def presale_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets gained per day between consecutive exports, per cinema, film and day."""
+    return screenings.presale_velocity(_exports(spark, data_dir))

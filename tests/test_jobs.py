@@ -221,3 +221,31 @@ def test_load_session_exports_store(spark, sf01, scratch_dir):
     bad = spark.read.parquet(f"{scratch_dir}/quarantine")
     assert bad.count() == typed.where(~F.col("valid")).count() > 0
     _same_rows(typed, ss.typed_exports(raw))
+
+
+def test_market_share_on_fixture(spark):
+    from marquee.operators import insights as ins
+    from marquee.operators.markets import market_components
+    from tests import fixtures as fx
+
+    t = fx.tables(spark)
+    rows = cmp.presale_comparison(
+        t["session_exports"], t["date_rules"], t["cinemas"], t["rival_links"],
+        t["rival_film_sheet"], t["rival_total_sheet"], t["baselines"], fx.AS_OF, [fx.FILM],
+    )
+    got = {(str(r.film_date), r.cinema_code): r for r in
+           ins.market_presale_share(rows, market_components(t["rival_links"])).collect()}
+    # Alpha and Beta share rival 901, so they form one market with 902; 901 counts once.
+    alpha = got[("2020-08-14", "001")]
+    assert alpha.market == "001" and alpha.market_cinemas == 2
+    assert alpha.market_bo == 321.0 + 0.0 + 5700.0 + 0.0
+    assert abs(alpha.share - 321.0 / 6021.0) < 1e-12
+    assert got[("2020-08-14", "002")].share == 0.0
+
+
+def test_velocity_matches_changes(spark, sf01):
+    v = sessions.presale_velocity(spark, sf01)
+    bad = v.where(F.col("prev_export_date").isNotNull() & (
+        F.abs(F.col("tickets_per_day") * F.col("days_between") - F.col("change")) > 1e-9))
+    assert bad.count() == 0
+    assert v.count() == sessions.presale_day_over_day_change(spark, sf01).count()
