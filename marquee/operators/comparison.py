@@ -155,10 +155,21 @@ def compare(
         rival_film = rival_film.where(F.col("fetch_date").isin(dates))
         rival_total = rival_total.where(F.col("fetch_date").isin(dates))
 
-    totals = title_day_totals(ss.kept_rows(exports, days))
+    totals = materialised(title_day_totals(ss.kept_rows(exports, days)))
     return assemble(totals, cinemas, rival_links, rival_film, rival_total, baselines, keys, run_dates)
 
 
+def materialised(totals: DataFrame) -> DataFrame:
+    """Write the per-title day totals once to the shared checkpoint folder.
+
+    They feed several branches (film figures, all-film counts, films on
+    sale) whose pushed-down filters differ, so Spark would otherwise scan and
+    aggregate the exports once per branch. The totals are small: one row per
+    run date, day, cinema and title.
+    """
+    return totals.checkpoint(eager=True)
+
+
 def assemble(
     totals: DataFrame,
     cinemas: DataFrame,
@@ -281,7 +292,7 @@ def presale_comparison_all_films(
     that feeds the figures, so the exports are scanned once.
     """
     days = ss.report_days(date_rules)
-    totals = title_day_totals(ss.kept_rows(exports, days))
+    totals = materialised(title_day_totals(ss.kept_rows(exports, days)))
     targets = (
         totals.where(F.col("film_name").isNotNull() & (F.col("film_name") != F.lit("")))
         .select("fetch_date", "film_name")

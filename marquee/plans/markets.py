@@ -31,8 +31,10 @@ def presale_final_bo_forecast(spark: SparkSession, data_dir: str, max_days_ahead
     cells also carry their actual final figure for comparison.
     """
     exports = read_table(spark, data_dir, "session_exports")
-    triangle = mk.snapshot_triangle(exports)
-    final = mk.final_box_office(exports)
+    # Both are small aggregates used twice below; materialising them in the
+    # shared checkpoint folder keeps the exports from being scanned again.
+    triangle = mk.snapshot_triangle(exports).checkpoint(eager=True)
+    final = mk.final_box_office(exports).checkpoint(eager=True)
     factors = mk.development_factors(triangle, final, max_days_ahead)
     forecast = mk.forecast_final_box_office(triangle, factors)
     return forecast.join(final, ["pos_cinema_name", "film_name", "business_day"], "left").withColumn(

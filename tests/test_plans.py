@@ -18,22 +18,41 @@ def _export_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "session_exports.parquet" in line and "FileScan" in line]
 
 
+def _export_aggregate(spark, folder, run_dates):
+    """The one plan in the comparison that reads the exports."""
+    from pyspark.sql import functions as F
+
+    from marquee.operators import comparison as cmp
+    from marquee.operators import sessions as ss
+    from marquee.sources import read_table
+
+    exports = read_table(spark, folder, "session_exports").where(
+        F.col("export_date").isin([F.lit(d).cast("date") for d in run_dates])
+    )
+    days = ss.report_days(read_table(spark, folder, "date_rules"), run_dates)
+    return cmp.title_day_totals(ss.kept_rows(exports, days))
+
+
 def test_comparison_pushes_the_run_date_and_prunes_columns(spark, sf01):
-    plan = _plan(presale.presale_comparison(spark, sf01))
+    plan = _plan(_export_aggregate(spark, sf01, ["2025-06-14"]))
     scans = _export_scans(plan)
-    assert scans
+    assert len(scans) == 1
     for scan in scans:
         assert re.search(r"PushedFilters: \[[^\]]*export_date", scan), scan
         schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
         for unused in ("hall_name", "updated_at", "session_id"):
             assert unused not in schema, scan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    full = _plan(presale.presale_comparison(spark, sf01))
+    assert "BatchEvalPython" not in full and "ArrowEvalPython" not in full
+    # The comparison itself reads the exports only through the materialised totals.
+    assert not _export_scans(full)
 
 
 def test_export_scans_do_not_grow_with_run_dates(spark, sf01):
-    one = len(_export_scans(_plan(presale.presale_comparison(spark, sf01))))
-    two = len(_export_scans(_plan(insights.report_day_over_day(spark, sf01))))
-    assert two <= one
+    one = len(_export_scans(_plan(_export_aggregate(spark, sf01, ["2025-06-14"]))))
+    three = len(_export_scans(_plan(_export_aggregate(spark, sf01, ["2025-06-12", "2025-06-13", "2025-06-14"]))))
+    assert one == three == 1
+    assert not _export_scans(_plan(insights.report_day_over_day(spark, sf01)))
 
 
 def test_own_metrics_stay_in_the_jvm(spark, sf01):
