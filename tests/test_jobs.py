@@ -249,3 +249,19 @@ def test_velocity_matches_changes(spark, sf01):
         F.abs(F.col("tickets_per_day") * F.col("days_between") - F.col("change")) > 1e-9))
     assert bad.count() == 0
     assert v.count() == sessions.presale_day_over_day_change(spark, sf01).count()
+
+
+def test_comparison_row_count_and_session_bounds(spark, sf01):
+    rows = presale.presale_comparison(spark, sf01)
+    own = rows.where(F.col("compete_cinema_code") == "")
+    assert own.where(F.col("session") > F.col("cinema_session")).count() == 0
+    cinemas = read_table(spark, sf01, "cinemas").where("op_status = 1")
+    links = read_table(spark, sf01, "rival_links").join(
+        cinemas.select(F.col("cinema_code").alias("own_cinema_code")), "own_cinema_code", "left_semi")
+    days = read_table(spark, sf01, "date_rules").where("fetch_date = DATE'2025-06-14'").select("film_date").distinct().count()
+    base = read_table(spark, sf01, "baselines").groupBy("cinema_code").count()
+    own_weight = cinemas.join(base, "cinema_code", "left").select(F.coalesce("count", F.lit(1)).alias("w"))
+    # With unique baselines and sheet rows the count is days x (cinemas + pairs);
+    # repeated baselines multiply, so the own part is weighted by them.
+    assert own.count() == days * own_weight.agg(F.sum("w")).collect()[0][0]
+    assert rows.where(F.col("compete_cinema_code") != "").count() >= days * links.count()
