@@ -8,7 +8,6 @@ import math
 
 import duckdb
 
-from marquee.sources import read_table
 from marquee.schemas import TABLES
 
 
