@@ -265,3 +265,16 @@ def test_comparison_row_count_and_session_bounds(spark, sf01):
     # repeated baselines multiply, so the own part is weighted by them.
     assert own.count() == days * own_weight.agg(F.sum("w")).collect()[0][0]
     assert rows.where(F.col("compete_cinema_code") != "").count() >= days * links.count()
+
+
+def test_kmeans_recovers_planted_groups(spark):
+    from marquee.operators.markets import cluster_cinemas
+
+    # Made-up feature rows: two well separated groups of cinemas.
+    rows = [(f"A{i}", 0.9, 0.1, 0.8 + i * 0.001) for i in range(6)] + \
+           [(f"B{i}", 0.1, 0.9, 0.1 + i * 0.001) for i in range(6)]
+    features = spark.createDataFrame(rows, "cinema_code string, ahead_0 double, ahead_1 double, film_1 double")
+    got = {r.cinema_code: r.cluster for r in cluster_cinemas(features, k=2).collect()}
+    assert len({got[f"A{i}"] for i in range(6)}) == 1
+    assert len({got[f"B{i}"] for i in range(6)}) == 1
+    assert got["A0"] != got["B0"]
