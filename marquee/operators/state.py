@@ -11,42 +11,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.sessions import EXPORT_COLUMNS
 from marquee.schemas import LATEST_YES
 
 
-def version_rank() -> Column:
-    """Ordering of the versions of one screening: newest export, latest flag, newest write.
-
-    Versions tied on all three are ordered by their remaining columns, so the
-    choice is deterministic (a retried task or a replayed batch picks the same
-    row); only exact repeats stay tied, and they are the same row.
-    """
-    tiebreak = [
-        F.coalesce(F.col(c), F.lit(-1)) for c in ("people", "bo", "seats", "occupancy")
-    ] + [
-        F.coalesce(F.col(c), F.lit(""))
-        for c in ("status", "is_latest", "show_time", "film_name", "hall_name", "pos_cinema_name")
-    ]
-    return F.struct(
-        F.col("export_date"),
-        F.coalesce(F.col("is_latest") == F.lit(LATEST_YES), F.lit(False)),
-        F.col("updated_at"),
-        *tiebreak,
-    )
+# Order of the versions of one screening: newest export, then a row flagged
+# exactly '是', then the newest write; remaining ties go by the other columns,
+# so the choice is deterministic (only exact repeats stay tied, and they are
+# the same row). Inside a struct Spark orders null before any value.
+VERSION_ORDER = [
+    "export_date", "__latest", "updated_at", "people", "bo", "seats", "occupancy", "status",
+    "is_latest", "show_time", "film_name", "hall_name", "pos_cinema_name",
+]
 
 
 def latest_state(exports: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per session_id: the chosen version, with the requested columns."""
+    """One row per session_id: the chosen version, with the requested columns.
+
+    One ``max`` over a struct whose leading fields are the version order and
+    whose fields are also the row itself, so each shuffled row carries every
+    column once.
+    """
     cols = list(columns or EXPORT_COLUMNS)
     carried = [c for c in cols if c != "session_id"]
-    ranked = [c for c in EXPORT_COLUMNS if c != "session_id"]
-    exports = exports.select("session_id", *ranked)
-    chosen = F.max_by(F.struct(*carried), version_rank()).alias("v")
-    return exports.groupBy("session_id").agg(chosen).select("session_id", *[f"v.{c}" for c in carried])
+    flagged = exports.select(
+        "session_id",
+        *[c for c in EXPORT_COLUMNS if c != "session_id"],
+        F.coalesce(F.col("is_latest") == F.lit(LATEST_YES), F.lit(False)).alias("__latest"),
+    )
+    best = F.max(F.struct(*VERSION_ORDER)).alias("v")
+    return flagged.groupBy("session_id").agg(best).select("session_id", *[f"v.{c}" for c in carried])
 
 
 def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:

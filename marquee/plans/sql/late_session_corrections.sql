@@ -3,10 +3,10 @@ WITH state AS (
     SELECT *, row_number() OVER (
       PARTITION BY session_id
       ORDER BY export_date DESC, coalesce(is_latest = '是', false) DESC, updated_at DESC,
-        coalesce(people, -1) DESC, coalesce(bo, -1) DESC, coalesce(seats, -1) DESC,
-        coalesce(occupancy, -1) DESC, coalesce(status, '') DESC, coalesce(is_latest, '') DESC,
-        coalesce(show_time, '') DESC, coalesce(film_name, '') DESC, coalesce(hall_name, '') DESC,
-        coalesce(pos_cinema_name, '') DESC) AS rn
+        people DESC NULLS LAST, bo DESC NULLS LAST, seats DESC NULLS LAST,
+        occupancy DESC NULLS LAST, status DESC NULLS LAST, is_latest DESC NULLS LAST,
+        show_time DESC NULLS LAST, film_name DESC NULLS LAST, hall_name DESC NULLS LAST,
+        pos_cinema_name DESC NULLS LAST) AS rn
     FROM session_exports
   ) WHERE rn = 1
 ),
@@ -28,10 +28,10 @@ early AS (
   SELECT e.*, row_number() OVER (
     PARTITION BY e.session_id
     ORDER BY e.export_date DESC, coalesce(e.is_latest = '是', false) DESC, e.updated_at DESC,
-      coalesce(e.people, -1) DESC, coalesce(e.bo, -1) DESC, coalesce(e.seats, -1) DESC,
-      coalesce(e.occupancy, -1) DESC, coalesce(e.status, '') DESC, coalesce(e.is_latest, '') DESC,
-      coalesce(e.show_time, '') DESC, coalesce(e.film_name, '') DESC, coalesce(e.hall_name, '') DESC,
-      coalesce(e.pos_cinema_name, '') DESC) AS rn
+      e.people DESC NULLS LAST, e.bo DESC NULLS LAST, e.seats DESC NULLS LAST,
+      e.occupancy DESC NULLS LAST, e.status DESC NULLS LAST, e.is_latest DESC NULLS LAST,
+      e.show_time DESC NULLS LAST, e.film_name DESC NULLS LAST, e.hall_name DESC NULLS LAST,
+      e.pos_cinema_name DESC NULLS LAST) AS rn
   FROM session_exports e JOIN final f ON f.session_id = e.session_id AND e.export_date <= f.business_day)
 SELECT f.session_id, f.business_day, f.late_export, o.people AS people_before, f.people_after,
   f.people_after - o.people AS people_change, o.bo AS bo_before, f.bo_after
