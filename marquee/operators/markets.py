@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import sessions as ss
@@ -150,3 +150,28 @@ def cluster_cinemas(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     n = max(1, min(k, vectors.count()))
     model = KMeans(k=n, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("cinema_code", F.col("cluster").cast("int"), *cols)
+
+
+def backtest(triangle: DataFrame, final: DataFrame, cutoff: Column, max_days_ahead: int = 7) -> DataFrame:
+    """Held-out error of the chain-ladder forecast, per days ahead.
+
+    Factors are fitted on business days before ``cutoff``; every known cell
+    from ``cutoff`` on is forecast from its snapshot at each horizon and scored
+    against its final figure, beside the naive forecast (the pre-sale figure
+    itself).
+    """
+    train_final = final.where(F.col("business_day") < cutoff)
+    factors = development_factors(triangle.where(F.col("business_day") < cutoff), train_final, max_days_ahead)
+    held = triangle.where(F.col("days_ahead") <= max_days_ahead).join(
+        final.where(F.col("business_day") >= cutoff), ["pos_cinema_name", "film_name", "business_day"]
+    ).join(factors.select("days_ahead", "factor"), "days_ahead")
+    model_err = F.abs(F.col("bo") * F.col("factor") - F.col("final_bo"))
+    naive_err = F.abs(F.col("bo") - F.col("final_bo"))
+    return held.groupBy("days_ahead").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.first("factor").alias("factor"),
+        F.avg(model_err).alias("model_mae"),
+        F.avg(naive_err).alias("naive_mae"),
+        (F.sum(model_err) / F.sum("final_bo")).alias("model_wape"),
+        (F.sum(naive_err) / F.sum("final_bo")).alias("naive_wape"),
+    )

@@ -40,3 +40,17 @@ def presale_final_bo_forecast(spark: SparkSession, data_dir: str, max_days_ahead
     return forecast.join(final, ["pos_cinema_name", "film_name", "business_day"], "left").withColumn(
         "final_known", F.col("final_bo").isNotNull()
     )
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, holdout_days: int = 7, max_days_ahead: int = 7) -> DataFrame:
+    """Per horizon, how well the pre-sale forecast predicts held-out final box office.
+
+    The last ``holdout_days`` business days with a known final figure are held
+    out; factors are fitted on the days before them.
+    """
+    exports = read_table(spark, data_dir, "session_exports")
+    triangle = mk.snapshot_triangle(exports).checkpoint(eager=True)
+    final = mk.final_box_office(exports).checkpoint(eager=True)
+    last_known = final.agg(F.max("business_day")).scalar()
+    cutoff = F.date_sub(last_known, holdout_days - 1)
+    return mk.backtest(triangle, final, cutoff, max_days_ahead)

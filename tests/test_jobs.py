@@ -278,3 +278,10 @@ def test_kmeans_recovers_planted_groups(spark):
     assert len({got[f"A{i}"] for i in range(6)}) == 1
     assert len({got[f"B{i}"] for i in range(6)}) == 1
     assert got["A0"] != got["B0"]
+
+
+def test_forecast_backtest_beats_naive(spark, sf01):
+    rows = {r.days_ahead: r for r in markets.forecast_backtest(spark, sf01).collect()}
+    assert rows and all(r.cells > 0 for r in rows.values())
+    # Three days ahead, the pre-sale figure is a small part of the final one.
+    assert rows[3].model_wape < rows[3].naive_wape
