@@ -177,3 +177,18 @@ def test_results_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == ny
     assert gap == dt.datetime(2025, 3, 9, 2, 30)
+
+
+def test_results_ignore_partitioning(spark, sf001):
+    from marquee.plans import presale, sessions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    runs = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            runs.append((sorted(presale.presale_comparison(spark, sf001).collect()),
+                         sorted(sessions.chain_film_day_totals(spark, sf001).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert runs[0] == runs[1]
