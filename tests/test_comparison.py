@@ -57,3 +57,46 @@ def test_multi_date_equals_union_of_single_dates(spark):
     )
     single = _run(spark).unionByName(_run(spark, as_of="2020-08-10"))
     assert sorted(both.collect()) == sorted(single.collect())
+
+
+def test_ingest_fails_on_unreadable_tracked_values(spark):
+    import pytest
+
+    from marquee import schemas as S
+    from marquee.operators import rivals as rv
+
+    t = fx.tables(spark)
+    # Made-up sheet rows with a date and a count no rule can read.
+    bad_date = spark.createDataFrame(
+        [("901", "North", "八佰", "0.1", "1", "2", "3", "0.1", "2020/13/40", "2020-08-11", "w9")],
+        S.RIVAL_FILM_SHEET)
+    bad_count = spark.createDataFrame(
+        [("901", "North", "八佰", "0.1", "many", "2", "3", "0.1", "2020-08-14", "2020-08-11", "w9")],
+        S.RIVAL_FILM_SHEET)
+    untracked = spark.createDataFrame(
+        [("999", "Elsewhere", "八佰", "0.1", "1", "2", "3", "0.1", "not a date", "2020-08-11", "w9")],
+        S.RIVAL_FILM_SHEET)
+    for sheet in (bad_date, bad_count):
+        with pytest.raises(Exception, match="unreadable"):
+            rv.ingest_rival_film(sheet, t["rival_links"]).collect()
+    assert rv.ingest_rival_film(untracked, t["rival_links"]).count() == 0
+
+
+def test_strict_mode_fails_on_unreadable_show_time(spark):
+    import datetime as dt
+
+    import pytest
+
+    from marquee import schemas as S
+    from marquee.operators import sessions as ss
+
+    t = fx.tables(spark)
+    broken = spark.createDataFrame(
+        [(99, dt.date(2020, 8, 11), "POS-A", "H1", "八佰", "25:10", "关闭", "是", 1.0, 1, 10, 0.1,
+          dt.datetime(2020, 8, 10, 12, 0, 0))], S.SESSION_EXPORTS)
+    exports = t["session_exports"].unionByName(broken)
+    with pytest.raises(ValueError, match="unreadable show_time"):
+        ss.own_daily_metrics(exports, t["date_rules"], fx.AS_OF, [fx.FILM], strict=True)
+    lenient = ss.own_daily_metrics(exports, t["date_rules"], fx.AS_OF, [fx.FILM], strict=False)
+    assert lenient.count() == ss.own_daily_metrics(
+        t["session_exports"], t["date_rules"], fx.AS_OF, [fx.FILM], strict=False).count()
