@@ -24,11 +24,11 @@ def approx_distinct(column: str) -> F.Column:
 
 
 def approx_distinct_screenings(exports: DataFrame) -> DataFrame:
-    rows = ss.open_latest_rows(exports).where(F.col("film_name").isNotNull())
+    rows = ss.open_latest_grouped(exports).where(F.col("film_name").isNotNull())
     return rows.groupBy(F.col("film_key").alias("film_name"), "business_day").agg(
         approx_distinct("session_id").alias("screenings_est"),
         approx_distinct("pos_cinema_name").alias("cinemas_est"),
-    )
+    ).where(F.col("business_day").isNotNull())
 
 
 def approx_occupancy_quantiles(exports: DataFrame) -> DataFrame:

@@ -147,12 +147,12 @@ def occupancy_anomaly_scores(exports: DataFrame) -> DataFrame:
 
 def top_films_per_cinema_day(exports: DataFrame, as_of: dt.date | str, k: int = 3) -> DataFrame:
     """Per cinema and business day, the k films with the most tickets in one export."""
-    rows = ss.open_latest_rows(ss.select_export(exports, as_of)).where(
+    rows = ss.open_latest_grouped(ss.select_export(exports, as_of)).where(
         F.col("pos_cinema_name").isNotNull() & F.col("film_name").isNotNull()
     )
     per_film = rows.groupBy("business_day", "pos_cinema_name", F.col("film_key").alias("film_name")).agg(
         F.sum("people").cast("long").alias("people"), F.count(F.lit(1)).alias("session")
-    )
+    ).where(F.col("business_day").isNotNull())
     order = Window.partitionBy("business_day", "pos_cinema_name").orderBy(
         F.col("people").desc_nulls_last(), F.col("film_name").asc()
     )
@@ -164,7 +164,7 @@ def top_films_per_cinema_day(exports: DataFrame, as_of: dt.date | str, k: int =
 
 
 def presale_curve_by_days_ahead(exports: DataFrame) -> DataFrame:
-    rows = ss.open_latest_rows(exports).where(F.col("film_name").isNotNull())
+    rows = ss.open_latest_grouped(exports).where(F.col("film_name").isNotNull())
     return rows.groupBy(
         F.col("film_key").alias("film_name"),
         "business_day",
@@ -174,7 +174,7 @@ def presale_curve_by_days_ahead(exports: DataFrame) -> DataFrame:
         _money_sum("bo").alias("bo"),
         F.countDistinct("session_id").alias("screenings"),
         F.countDistinct("pos_cinema_name").alias("cinemas"),
-    )
+    ).where(F.col("business_day").isNotNull())
 
 
 def presale_day_over_day_change(exports: DataFrame) -> DataFrame:

@@ -96,22 +96,35 @@ def _sums() -> list[Column]:
     ]
 
 
+def open_latest_grouped(exports: DataFrame) -> DataFrame:
+    """Open latest-version rows with business day and cleaned title, unreadable
+    show times included (their business day is null).
+
+    Grouped jobs keep these rows in a null-day group and drop that group after
+    aggregating: a filter on the parsed time before grouping would be pushed
+    below the projection and evaluate the parse a second time per row.
+    """
+    return with_show_time(exports).where(is_open_latest()).withColumn(
+        "film_key", clean_title("film_name")
+    )
+
+
 def cinema_film_day_totals(exports: DataFrame) -> DataFrame:
     """Per export, business day, cinema and cleaned title: sums and screening count."""
-    rows = open_latest_rows(exports).where(
+    rows = open_latest_grouped(exports).where(
         F.col("pos_cinema_name").isNotNull() & F.col("film_name").isNotNull()
     )
     return rows.groupBy(
         "export_date", "business_day", "pos_cinema_name", F.col("film_key").alias("film_name")
-    ).agg(*_sums(), F.count(F.lit(1)).alias("session"))
+    ).agg(*_sums(), F.count(F.lit(1)).alias("session")).where(F.col("business_day").isNotNull())
 
 
 def cinema_day_session_counts(exports: DataFrame) -> DataFrame:
     """Per export, business day and cinema: open latest screenings of all films."""
-    rows = open_latest_rows(exports).where(F.col("pos_cinema_name").isNotNull())
+    rows = open_latest_grouped(exports).where(F.col("pos_cinema_name").isNotNull())
     return rows.groupBy("export_date", "business_day", "pos_cinema_name").agg(
         F.count(F.lit(1)).alias("cinema_session")
-    )
+    ).where(F.col("business_day").isNotNull())
 
 
 def report_days(date_rules: DataFrame, run_dates: Sequence[dt.date | str] | None = None) -> DataFrame:
