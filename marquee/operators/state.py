@@ -2,9 +2,10 @@
 
 For each ``session_id`` the candidates are the rows of its greatest
 ``export_date``; among them a row flagged exactly '是' wins, then the greatest
-``updated_at``. The choice is a ``max_by`` over an ordering struct, which Spark
-aggregates partially on the map side, so each task ships at most one row per
-screening it has seen, and no group is ever materialised as a list.
+``updated_at``. The choice is one ``max`` over a struct that leads with that
+order and carries the row, which Spark aggregates partially on the map side,
+so each task ships at most one row per screening it has seen, and no group is
+ever materialised as a list.
 """
 
 from __future__ import annotations
