@@ -192,3 +192,19 @@ def test_results_ignore_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert runs[0] == runs[1]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "", "星"]), st.integers(0, 5)), min_size=0, max_size=150),
+    st.integers(1, 9),
+)
+def test_positions_are_gapless_and_ordered(spark, rows, parts):
+    from marquee.operators.report import with_position
+
+    df = spark.createDataFrame(rows, "k string, n int")
+    out = with_position(df, ["k", "n"], partitions=parts).collect()
+    positions = sorted(r.position for r in out)
+    assert positions == list(range(1, len(rows) + 1))
+    ordered = [(r.k, r.n) for r in sorted(out, key=lambda r: r.position)]
+    assert ordered == sorted(rows)
