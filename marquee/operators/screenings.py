@@ -30,6 +30,15 @@ def open_current(exports: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def open_current_grouped(exports: DataFrame, columns: list[str]) -> DataFrame:
+    """As ``open_current`` but keeping unreadable show times (null business
+    day), for jobs that group by business day and drop that group afterwards,
+    so the parse runs once per row."""
+    need = list(dict.fromkeys(["show_time", "status", "film_name", *columns]))
+    state = latest_state(exports, need)
+    return ss.with_show_time(state).where(ss.is_open()).withColumn("film", clean_title("film_name"))
+
+
 def _money_sum(c: str = "bo") -> Column:
     return F.coalesce(F.sum(F.col(c).cast(MONEY)), F.lit(0)).cast(MONEY)
 
@@ -39,12 +48,13 @@ def _long_sum(c: str) -> Column:
 
 
 def hall_day_utilization(exports: DataFrame) -> DataFrame:
-    rows = open_current(exports, ["pos_cinema_name", "hall_name", "people", "seats"])
+    rows = open_current_grouped(exports, ["pos_cinema_name", "hall_name", "people", "seats"])
     return (
         rows.where(F.col("pos_cinema_name").isNotNull())
         .groupBy("pos_cinema_name", "hall_name", "business_day")
         .agg(F.count(F.lit(1)).alias("screenings"), _long_sum("people").alias("people"),
              _long_sum("seats").alias("seats"))
+        .where(F.col("business_day").isNotNull())
         .withColumn("occupancy", ratio("people", "seats"))
     )
 
@@ -68,8 +78,9 @@ def film_format_mix(exports: DataFrame) -> DataFrame:
 
 
 def chain_film_day_totals(exports: DataFrame) -> DataFrame:
-    rows = open_current(exports, ["pos_cinema_name", "bo", "people", "seats"])
-    return film_day_totals(rows.where(F.col("film_name").isNotNull() & F.col("pos_cinema_name").isNotNull()))
+    rows = open_current_grouped(exports, ["pos_cinema_name", "bo", "people", "seats"])
+    totals = film_day_totals(rows.where(F.col("film_name").isNotNull() & F.col("pos_cinema_name").isNotNull()))
+    return totals.where(F.col("business_day").isNotNull())
 
 
 def film_day_totals(rows: DataFrame) -> DataFrame:
@@ -107,7 +118,7 @@ def film_release_window(exports: DataFrame) -> DataFrame:
 
 
 def own_presale_by_city(exports: DataFrame, cinemas: DataFrame) -> DataFrame:
-    rows = open_current(exports, ["pos_cinema_name", "bo", "people", "seats"])
+    rows = open_current_grouped(exports, ["pos_cinema_name", "bo", "people", "seats"])
     operating = cinemas.where(F.col("op_status") == 1).select(
         F.col("vista_cinema_name").alias("pos_cinema_name"), "cinema_code", "city"
     )
@@ -121,19 +132,20 @@ def own_presale_by_city(exports: DataFrame, cinemas: DataFrame) -> DataFrame:
             _long_sum("people").alias("people"),
             _long_sum("seats").alias("seats"),
         )
+        .where(F.col("business_day").isNotNull())
         .withColumn("occupancy", ratio("people", "seats"))
     )
 
 
 def occupancy_anomaly_scores(exports: DataFrame) -> DataFrame:
     """Each cinema-day's occupancy against that cinema's own mean and spread."""
-    rows = open_current(exports, ["pos_cinema_name", "people", "seats"]).where(
+    rows = open_current_grouped(exports, ["pos_cinema_name", "people", "seats"]).where(
         F.col("pos_cinema_name").isNotNull()
     )
     days = (
         rows.groupBy("pos_cinema_name", "business_day")
         .agg(F.sum("people").alias("people"), F.sum("seats").alias("seats"))
-        .where(F.col("seats") != 0)
+        .where(F.col("business_day").isNotNull() & (F.col("seats") != 0))
         .withColumn("occupancy", ratio("people", "seats"))
     )
     per_cinema = days.groupBy("pos_cinema_name").agg(
