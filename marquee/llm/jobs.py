@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe
+from marquee.llm import bpe, exact_search, html_text, mixing, secret_scan, toxicity
+from marquee.llm.stages import keep
 
 
 def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -31,3 +32,48 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary_file: str | Non
     return coded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` nearest vectors, by whole-number inner product, of every hundredth vector."""
+    rows = table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    rows = rows.where(exact_search.usable(F.col("embedding"))).select(
+        "vec_id", exact_search.whole_components(F.col("embedding")).alias("vector"))
+    return exact_search.top_k(rows.where(F.col("vec_id") % 100 == 0), rows, k)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    docs = table(spark, data_dir, "documents", "doc_id", "source", "text")
+    sized = keep(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    mixed = mixing.mix(sized, F.col("size"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = html_text.extract(table(spark, data_dir, "pages", "page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts and digest of those in plain sight, and all spans."""
+    found = secret_scan.scan(table(spark, data_dir, "documents", "doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s.layer == 0)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: (s.layer == 0) & (s.kind == kind))).cast("long")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(span_text(plain), 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans"))
+
+
+def span_text(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, judged by a chain fitted on the labelled ones."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    labels = table(spark, data_dir, "labels", "doc_id", "quality", "toxic")
+    chain = toxicity.fit(docs, labels, ["quality", "toxic"])
+    return toxicity.predict(docs, chain).select("doc_id", "p_quality", "p_toxic", F.col("is_toxic"))
