@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, exact_search, html_text, mixing, secret_scan, toxicity
+from marquee.llm import bpe, exact_search, html_text, jaccard_join, mixing, secret_scan, toxicity
 from marquee.llm.stages import keep
 
 
@@ -77,3 +77,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels", "doc_id", "quality", "toxic")
     chain = toxicity.fit(docs, labels, ["quality", "toxic"])
     return toxicity.predict(docs, chain).select("doc_id", "p_quality", "p_toxic", F.col("is_toxic"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.join(table(spark, data_dir, "documents", "doc_id", "text"))
