@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, exact_search, html_text, jaccard_join, mixing, secret_scan, toxicity
+from marquee.llm import bpe, context_tree, exact_search, html_text, jaccard_join, mixing, secret_scan, toxicity
 from marquee.llm.stages import keep
 
 
@@ -82,3 +82,9 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.join(table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of four fifths of them."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    return context_tree.score(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1)
