@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, context_tree, exact_search, html_text, jaccard_join, mixing, secret_scan, toxicity
+from marquee.llm import bpe, context_tree, exact_search, html_text, jaccard_join, mixing, personal_data, secret_scan, toxicity
 from marquee.llm.stages import keep
 
 
@@ -88,3 +88,12 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of four fifths of them."""
     docs = table(spark, data_dir, "documents", "doc_id", "text")
     return context_tree.score(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1)
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the checked spans, and all spans."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
+    found = personal_data.find(docs, personal_data.fit(docs))
+    count = lambda kind: F.size(F.filter("checked", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(span_text(F.col("checked")), 256).alias("base_sha256"),
+                        span_text(F.col("spans")).alias("spans"))
