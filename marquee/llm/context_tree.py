@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.word_hash import SPACE, joined, mixed, pack, unpack, word_hashes
+from marquee.llm.word_hash import SPACE, distinct, joined, mixed, pack, places, unpack, word_hashes
 
 END = 10
 LOG_HALF = np.log(0.5)
@@ -51,11 +51,11 @@ def stream(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def runs(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     """For each byte its context, nearest byte first, and the byte itself, as one number."""
-    place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
     out = np.zeros(len(data), np.uint64)
     for j in range(1, depth + 1):
-        before = np.full(len(data), END, np.uint64)
-        before[j:] = np.where(place[j:] >= j, data[:-j], END)
+        before = np.concatenate([np.full(j, END, np.uint64), data])[:len(data)]
+        opening = (starts[:-1, None] + np.arange(j)).ravel()
+        before[opening[opening < len(data)]] = END  # nothing comes before a text
         out = (out << np.uint64(8)) | before
     return (out << np.uint64(8)) | data
 
@@ -195,7 +195,7 @@ def score(docs: DataFrame, training: Column, depth: int = 5, block_bytes: int =
 
         def send(keys: np.ndarray, use: np.ndarray, parts: int) -> None:
             known, n = np.unique(keys[use], return_counts=True)
-            every = np.union1d(known, np.unique(keys[~use]))
+            every = distinct(np.concatenate([known, keys[~use]]))
             counts = np.zeros(len(every), np.uint32)
             counts[np.searchsorted(every, known)] = n
             if parts:
@@ -235,7 +235,8 @@ def score(docs: DataFrame, training: Column, depth: int = 5, block_bytes: int =
         get = lambda words: np.frombuffer(b"".join(stored[i] for i in order if (parts[i] >= run_parts) == words), np.float32)
         data, starts = joined(table["text"])
         text, begins = stream(data, starts)
-        every, place = np.unique(runs(text, begins, depth), return_inverse=True)
+        keys = runs(text, begins, depth)
+        every = distinct(keys)
         values = np.empty(len(every))
         values[np.argsort(part_of(every), kind="stable")] = get(False)
         words, first = word_hashes(data, starts)
@@ -245,7 +246,7 @@ def score(docs: DataFrame, training: Column, depth: int = 5, block_bytes: int =
         return pa.table({
             "doc_id": table["doc_id"], "train": table["train"], "n_words": pa.array(np.diff(first)),
             "known_words": pa.array(np.round(sums(counts > 0, first)).astype(np.int64)),
-            "word_sum": pa.array(sums(np.log10(counts + 0.5), first)), "score": pa.array(sums(values[place], begins))})
+            "word_sum": pa.array(sums(np.log10(counts + 0.5), first)), "score": pa.array(sums(values[places(keys, every)], begins))})
 
     def vocabulary(table: pa.Table) -> pa.Table:
         _, counts, _, _ = merged(table)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.stages import keep
-from marquee.llm.word_hash import joined, mixed, pack, run_hashes, unpack, word_hashes
+from marquee.llm.word_hash import distinct, joined, mixed, pack, run_hashes, unpack, word_hashes
 from marquee.operators.components import components
 
 #: Largest set for which subsets are considered at all.
@@ -39,7 +39,7 @@ COUNT_BITS = 40
 def text_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """The sorted set of hashed word runs of every text."""
     words, first = word_hashes(*joined(texts))
-    return [np.unique(run_hashes(words[a:b], width)) for a, b in zip(first[:-1], first[1:], strict=True)]
+    return [distinct(run_hashes(words[a:b], width)) for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
 def least_overlap(n: int, percent: int) -> int:
@@ -92,7 +92,7 @@ def with_rare_members(docs: DataFrame, width: int, percent: int, block_bytes: in
 
     def choose(table: pa.Table, answers: pa.Table) -> pa.Table:
         sets = text_sets(table["text"], width)
-        keys = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]) >> shift)
+        keys = distinct(np.concatenate([*sets, np.zeros(0, np.uint64)]) >> shift)
         parts_in_order = np.argsort(np.asarray(answers["part"].combine_chunks()))
         stored = answers["levels"].to_pylist()
         levels = np.frombuffer(b"".join(stored[i] for i in parts_in_order), np.uint8)

@@ -41,14 +41,34 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
     last = np.flatnonzero(inside & np.concatenate([~inside[1:], [True]])) + 1
     # Sum of byte values times powers of an odd base, counted from the word's start.
-    longest = int((last - first).max())
-    power = np.full(longest, _BASE)
+    length = last - first
+    begin = np.cumsum(length) - length
+    power = np.full(int(length.max()), _BASE)
     power[0] = 1
     np.multiply.accumulate(power, out=power)
-    place = np.arange(len(data)) - np.repeat(first, np.diff(np.append(first, len(data)))) if first[0] == 0 else (
-        np.arange(len(data)) - np.concatenate([np.zeros(first[0], np.int64), np.repeat(first, np.diff(np.append(first, len(data))))]))
-    terms = np.where(inside, _BYTE[data] * power[np.minimum(place, longest - 1)], np.uint64(0))
-    return mixed(np.add.reduceat(terms, first)), np.searchsorted(first, starts)
+    letters = data[inside]
+    terms = _BYTE[letters] * power[np.arange(len(letters)) - np.repeat(begin, length)]
+    return mixed(np.add.reduceat(terms, begin)), np.searchsorted(first, starts)
+
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order; sorting is faster here than the hashing of ``np.unique``."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
+def places(keys: np.ndarray, among: np.ndarray, bits: int = 22) -> np.ndarray:
+    """Where each of ``keys`` stands in the sorted distinct ``among``, which holds them all.
+
+    A table by hash answers most at once; only clashing keys are searched for.
+    """
+    slot = lambda x: (x * _BASE) >> np.uint64(64 - bits)
+    table = np.zeros(1 << bits, np.int32)
+    table[slot(among)] = np.arange(len(among), dtype=np.int32)
+    found = table[slot(keys)]
+    missed = np.flatnonzero(among[found] != keys) if len(among) else np.zeros(0, np.int64)
+    found[missed] = np.searchsorted(among, keys[missed])
+    return found
 
 
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
