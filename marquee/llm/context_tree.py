@@ -132,7 +132,7 @@ class Top:
         leaf[np.searchsorted(pairs, keys >> 8), byte] = counts
         self.levels = []
         for bit in range(8):
-            split = lambda t: t.reshape(len(t), 1 << bit, 2, -1).sum(3)
+            split = lambda t: t.reshape(len(t), 1 << bit, 2, 128 >> bit).sum(3)
             inner = log_estimate(*np.moveaxis(split(leaf), 2, 0))
             below = np.zeros((256, 1 << bit))
             np.add.at(below, pairs >> 8, inner)
@@ -260,9 +260,9 @@ def score(docs: DataFrame, training: Column, depth: int = 5, block_bytes: int =
     ends = docs.where("train").count()  # every training text has one end
     totals = asked.where(F.col("part") >= run_parts).groupBy("part").applyInArrow(vocabulary, "distinct long, tokens long").agg(
         F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"))
-    tokens, distinct = totals.select("tokens").scalar() + ends, totals.select("distinct").scalar() + (1 if ends else 0)
+    tokens, known = totals.select("tokens").scalar() + ends, totals.select("distinct").scalar() + (1 if ends else 0)
     level = F.log10(F.col("train_tokens") + 0.5 * (F.col("distinct") + 1))
-    return summed.withColumn("train_tokens", tokens).withColumn("distinct", distinct).select(
+    return summed.withColumn("train_tokens", tokens).withColumn("distinct", known).select(
         "doc_id", (~F.col("train")).alias("held_out"), (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("known_words") + (1 if ends else 0)).cast("long").alias("n_known"), F.col("train_tokens").cast("long").alias("train_tokens"),
         (F.col("word_sum") + F.log10(F.lit(ends + 0.5)) - (F.col("n_words") + 1) * level).alias("base_score"), "score")
