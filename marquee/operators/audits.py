@@ -214,9 +214,11 @@ def rival_total_consistency(rival_film: DataFrame, rival_total: DataFrame) -> Da
     keys = ["compete_cinema_code", "film_date", "fetch_date"]
     film = rival_film.distinct().groupBy(*keys).agg(F.sum("session").alias("film_sessions"))
     total = rival_total.distinct().groupBy(*keys).agg(F.max("session").alias("total_sessions"))
-    both = film.join(total, keys, "full")
+    # A missing date is a value of its own, so keys match null-safely.
+    same = [F.col(f"f.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
+    both = film.alias("f").join(total.alias("t"), same[0] & same[1] & same[2], "full")
     return both.select(
-        *keys,
+        *[F.coalesce(f"f.{k}", f"t.{k}").alias(k) for k in keys],
         F.col("film_sessions").cast("long").alias("film_sessions"),
         F.col("total_sessions").cast("long").alias("total_sessions"),
         (F.col("total_sessions") >= F.col("film_sessions")).alias("consistent"),

@@ -19,7 +19,8 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(column: str) -> F.Column:
+def approx_distinct(column) -> F.Column:
+    """Estimated number of different values. The sketch skips empty texts, so text needs a prefix."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K))
 
 
@@ -27,7 +28,7 @@ def approx_distinct_screenings(exports: DataFrame) -> DataFrame:
     rows = ss.open_latest_grouped(exports).where(F.col("film_name").isNotNull())
     return rows.groupBy(F.col("film_key").alias("film_name"), "business_day").agg(
         approx_distinct("session_id").alias("screenings_est"),
-        approx_distinct("pos_cinema_name").alias("cinemas_est"),
+        approx_distinct(F.concat(F.lit("="), "pos_cinema_name")).alias("cinemas_est"),
     ).where(F.col("business_day").isNotNull())
 
 

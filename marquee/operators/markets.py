@@ -6,37 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import sessions as ss
+from marquee.operators.components import components
 
 
-def market_components(rival_links: DataFrame, max_iterations: int = 100) -> DataFrame:
+def market_components(rival_links: DataFrame) -> DataFrame:
     """Connected components of the own-rival graph, labelled by least own code.
 
-    Min-label propagation over the bipartite edge list: each round a rival
-    takes the least label of its own cinemas and an own cinema the least label
-    of its rivals. Each round is two joins and two aggregations over the edge
-    table; labels are checkpointed to the shared folder every round so
-    lineage stays short, and the loop stops when no label changes.
+    Own cinemas sort before rivals, so the least node of a component is its
+    least own cinema.
     """
-    edges = rival_links.select(
-        F.col("own_cinema_code").alias("own"), F.col("compete_cinema_code").alias("rival")
-    ).distinct()
-    own = edges.select("own").distinct().withColumn("label", F.col("own"))
-    for _ in range(max_iterations):
-        rival = (
-            edges.join(own, "own").groupBy("rival").agg(F.min("label").alias("label"))
-        )
-        updated = (
-            edges.join(rival, "rival").groupBy("own").agg(F.min("label").alias("new"))
-            .join(own, "own")
-            .select("own", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
-            .checkpoint(eager=True)
-        )
-        own = updated.select("own", "label")
-        if updated.where("changed").isEmpty():
-            break
-    rival = edges.join(own, "own").groupBy("rival").agg(F.min("label").alias("label"))
-    nodes = own.select(F.lit("own").alias("kind"), F.col("own").alias("code"), F.col("label").alias("market")).unionByName(
-        rival.select(F.lit("rival").alias("kind"), F.col("rival").alias("code"), F.col("label").alias("market"))
+    own, rival = F.concat(F.lit("o"), "own_cinema_code"), F.concat(F.lit("r"), "compete_cinema_code")
+    found = components(rival_links.select(own.alias("a"), rival.alias("b")))
+    nodes = found.select(
+        F.when(F.col("node").startswith("o"), "own").otherwise("rival").alias("kind"),
+        F.substring("node", 2, 1 << 30).alias("code"), F.substring("component", 2, 1 << 30).alias("market"),
     )
     sizes = nodes.groupBy("market").agg(F.count(F.lit(1)).alias("size"))
     return nodes.join(sizes, "market").select("kind", "code", "market", "size")
@@ -69,11 +52,10 @@ def final_box_office(exports: DataFrame) -> DataFrame:
     )
 
 
-def development_factors(triangle: DataFrame, final: DataFrame, max_days_ahead: int = 7) -> DataFrame:
+def development_factors(triangle: DataFrame, final: DataFrame) -> DataFrame:
     """Chain-ladder factors: total final box office over total pre-sale, per days
     ahead, fitted on the cells whose final figure is known."""
-    presale = triangle.where(F.col("days_ahead") <= max_days_ahead)
-    pairs = presale.join(final, ["pos_cinema_name", "film_name", "business_day"])
+    pairs = triangle.join(final, ["pos_cinema_name", "film_name", "business_day"])
     return pairs.groupBy("days_ahead").agg(
         F.sum("final_bo").alias("final_sum"), F.sum("bo").alias("presale_sum"),
         F.count(F.lit(1)).alias("cells"),
@@ -83,12 +65,18 @@ def development_factors(triangle: DataFrame, final: DataFrame, max_days_ahead: i
 
 
 def forecast_final_box_office(triangle: DataFrame, factors: DataFrame) -> DataFrame:
-    """Forecast from each cell's latest pre-sale snapshot times its days-ahead factor."""
+    """Forecast from each cell's latest pre-sale snapshot times its days-ahead factor.
+
+    A horizon without a factor of its own takes that of the longest fitted
+    horizon: its snapshot is at least as early as any that was fitted.
+    """
+    longest = factors.agg(F.max_by("factor", "days_ahead")).scalar()
     latest = triangle.groupBy("pos_cinema_name", "film_name", "business_day").agg(
         F.min_by(F.struct("export_date", "days_ahead", "bo"), "days_ahead").alias("s")
     ).select("pos_cinema_name", "film_name", "business_day", "s.export_date", "s.days_ahead",
              F.col("s.bo").alias("presale_bo"))
-    return latest.join(factors.select("days_ahead", "factor"), "days_ahead").withColumn(
+    known = latest.join(factors.select("days_ahead", "factor"), "days_ahead", "left")
+    return known.withColumn("factor", F.coalesce("factor", longest)).withColumn(
         "forecast_bo", F.col("presale_bo") * F.col("factor")
     ).select("pos_cinema_name", "film_name", "business_day", "export_date", "days_ahead",
              "presale_bo", "factor", "forecast_bo")
@@ -114,7 +102,7 @@ def demand_features(exports: DataFrame, cinemas: DataFrame, top_films: int = 8,
         .pivot("d", list(range(horizon + 1))).agg(F.coalesce(F.sum("people"), F.lit(0)))
     )
     curve_cols = [str(i) for i in range(horizon + 1)]
-    curve_total = sum((F.col(f"`{c}`") for c in curve_cols), F.lit(0))
+    curve_total = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in curve_cols), F.lit(0))
     curve = curve.select(
         "cinema_code",
         *[(F.coalesce(F.col(f"`{c}`"), F.lit(0)) / F.greatest(curve_total, F.lit(1))).alias(f"ahead_{c}")
@@ -152,7 +140,7 @@ def cluster_cinemas(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     return model.transform(vectors).select("cinema_code", F.col("cluster").cast("int"), *cols)
 
 
-def backtest(triangle: DataFrame, final: DataFrame, cutoff: Column, max_days_ahead: int = 7) -> DataFrame:
+def backtest(triangle: DataFrame, final: DataFrame, cutoff: Column) -> DataFrame:
     """Held-out error of the chain-ladder forecast, per days ahead.
 
     Factors are fitted on business days before ``cutoff``; every known cell
@@ -161,8 +149,8 @@ def backtest(triangle: DataFrame, final: DataFrame, cutoff: Column, max_days_ahe
     itself).
     """
     train_final = final.where(F.col("business_day") < cutoff)
-    factors = development_factors(triangle.where(F.col("business_day") < cutoff), train_final, max_days_ahead)
-    held = triangle.where(F.col("days_ahead") <= max_days_ahead).join(
+    factors = development_factors(triangle.where(F.col("business_day") < cutoff), train_final)
+    held = triangle.join(
         final.where(F.col("business_day") >= cutoff), ["pos_cinema_name", "film_name", "business_day"]
     ).join(factors.select("days_ahead", "factor"), "days_ahead")
     model_err = F.abs(F.col("bo") * F.col("factor") - F.col("final_bo"))

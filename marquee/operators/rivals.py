@@ -27,8 +27,16 @@ WAN = 10000
 
 
 def tracked(sheet: DataFrame, rival_links: DataFrame) -> DataFrame:
-    """Sheet rows whose code equals, exactly and untrimmed, a mapped rival code."""
-    return sheet.join(rival_links.select("compete_cinema_code"), "compete_cinema_code", "left_semi")
+    """Sheet rows whose code equals, exactly and untrimmed, a mapped rival code.
+
+    Every other column depends on the matched link. Strict parsing of a column
+    can therefore not be moved below the join, where it would also fail on
+    values of rivals that nobody tracks.
+    """
+    links = rival_links.select(F.col("compete_cinema_code").alias("__link")).distinct()
+    matched = F.col("__link") == F.col("compete_cinema_code")
+    return sheet.join(links, matched).select(
+        *[F.col(c) if c == "compete_cinema_code" else F.when(matched, F.col(c)).alias(c) for c in sheet.columns])
 
 
 def untracked(sheet: DataFrame, rival_links: DataFrame) -> DataFrame:

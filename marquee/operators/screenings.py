@@ -200,10 +200,15 @@ def presale_day_over_day_change(exports: DataFrame) -> DataFrame:
 
 
 def late_session_corrections(exports: DataFrame) -> DataFrame:
-    """Screenings whose final version came from an export dated after the show."""
-    cols = ["export_date", "show_time", "people", "bo", "is_latest", "updated_at"]
-    final = ss.with_show_time(latest_state(exports, cols)).where(F.col("show_ts").isNotNull())
-    final = final.select(
+    """Screenings whose final version came from an export dated after the show.
+
+    The business day is that of the newest version with a readable show time;
+    the final figures come from the newest version of all.
+    """
+    rule = ["export_date", "is_latest", "updated_at"]
+    readable = ss.with_show_time(exports).where(F.col("show_ts").isNotNull()).select(*exports.columns)
+    day = ss.with_show_time(latest_state(readable, [*rule, "show_time"])).select("session_id", "business_day")
+    final = latest_state(exports, [*rule, "people", "bo"]).join(day, "session_id").select(
         "session_id", "business_day", F.col("export_date").alias("late_export"),
         F.col("people").alias("people_after"), F.col("bo").alias("bo_after"),
     ).where(F.col("late_export") > F.col("business_day"))

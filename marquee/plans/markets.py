@@ -22,7 +22,7 @@ def film_demand_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Data
     return cinemas.select("cinema_code", "cinema_name", "city").join(clusters, "cinema_code")
 
 
-def presale_final_bo_forecast(spark: SparkSession, data_dir: str, max_days_ahead: int = 7) -> DataFrame:
+def presale_final_bo_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final box office per cinema, film and business day forecast from pre-sales.
 
     A chain-ladder model: for each number of days ahead, the factor from
@@ -35,14 +35,14 @@ def presale_final_bo_forecast(spark: SparkSession, data_dir: str, max_days_ahead
     # shared checkpoint folder keeps the exports from being scanned again.
     triangle = mk.snapshot_triangle(exports).checkpoint(eager=True)
     final = mk.final_box_office(exports).checkpoint(eager=True)
-    factors = mk.development_factors(triangle, final, max_days_ahead)
+    factors = mk.development_factors(triangle, final)
     forecast = mk.forecast_final_box_office(triangle, factors)
     return forecast.join(final, ["pos_cinema_name", "film_name", "business_day"], "left").withColumn(
         "final_known", F.col("final_bo").isNotNull()
     )
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, holdout_days: int = 7, max_days_ahead: int = 7) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, holdout_days: int = 7) -> DataFrame:
     """Per horizon, how well the pre-sale forecast predicts held-out final box office.
 
     The last ``holdout_days`` business days with a known final figure are held
@@ -53,4 +53,4 @@ def forecast_backtest(spark: SparkSession, data_dir: str, holdout_days: int = 7,
     final = mk.final_box_office(exports).checkpoint(eager=True)
     last_known = final.agg(F.max("business_day")).scalar()
     cutoff = F.date_sub(last_known, holdout_days - 1)
-    return mk.backtest(triangle, final, cutoff, max_days_ahead)
+    return mk.backtest(triangle, final, cutoff)

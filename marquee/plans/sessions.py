@@ -17,8 +17,13 @@ from marquee.sources import read_table
 from marquee.storage import store_location
 
 
-# Export dates already merged into the stored state.
-_MERGED = T.StructType([T.StructField("export_date", T.DateType(), True)])
+# Files already merged into the stored state.
+_MERGED = T.StructType([T.StructField("file", T.LongType(), True)])
+
+
+def _file_key():
+    """Names the file that a row was read from, as it was when read."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +73,13 @@ def cinema_day_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_session_exports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Typed exports stored partitioned by export date, unreadable times quarantined.
 
-    The typed table and the quarantine side table are each written once per
-    input folder; a rerun reads the committed tables.
+    The typed table and the quarantine side table are each written once for
+    the input files as they are, by path, size and time of change. A rerun
+    reads the committed tables; new or changed files lead to a fresh load.
     """
-    root = store_location(spark, "load_session_exports", data_dir, location)
     raw = _exports(spark, data_dir)
+    state = raw.select(_file_key().alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    root = f"{store_location(spark, 'load_session_exports', data_dir, location)}/files={state}"
     commit_once(
         spark, f"{root}/quarantine",
         lambda: ss.with_show_time(raw).where(F.col("show_ts").isNull()).select(*SESSION_EXPORTS.fieldNames()),
@@ -86,26 +93,21 @@ def load_session_exports(spark: SparkSession, data_dir: str, location: str | Non
 def current_session_state(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """One current row per screening, kept as a stored table upserted export by export.
 
-    Each daily export already merged is recorded by its date; exports not yet
-    merged are applied in one upsert that writes the next state version.
+    Each file already merged is recorded by its path, size and time of change;
+    files not yet merged are applied in one upsert that writes the next state
+    version. Merging a file again changes nothing.
     """
     root = store_location(spark, "current_session_state", data_dir, location)
     state = VersionedTable(spark, f"{root}/state", SESSION_EXPORTS)
-    merged = AppendTable(spark, f"{root}/merged_exports", _MERGED)
-    exports = _exports(spark, data_dir)
-    # Export dates form a calendar: both lists stay small whatever the data volume.
-    done = {r.export_date for r in merged.read().collect()}
-    delivered = {r.export_date for r in exports.select("export_date").distinct().collect()}
-    pending_dates = sorted(delivered - done)
-    pending = exports.where(F.col("export_date").isin(pending_dates))
-    if pending_dates or state.latest_version() is None:
-        previous = state.latest_version()
-        version = 0 if previous is None else previous + 1
-        state.write(merge_state(state.read(previous) if previous is not None else
-                                spark.createDataFrame([], SESSION_EXPORTS), pending), version)
-        merged.append(
-            spark.createDataFrame([(d,) for d in pending_dates], _MERGED), batch=f"v{version}"
-        )
+    merged = AppendTable(spark, f"{root}/merged_files", _MERGED)
+    exports = _exports(spark, data_dir).select("*", _file_key().alias("file"))
+    new = exports.select("file").distinct().join(merged.read(), "file", "left_anti").checkpoint()
+    previous = state.latest_version()
+    if previous is None or not new.isEmpty():
+        pending = exports.join(new, "file", "left_semi").drop("file")
+        before = spark.createDataFrame([], SESSION_EXPORTS) if previous is None else state.read(previous)
+        state.write(merge_state(before, pending), 0 if previous is None else previous + 1)
+        merged.append(new)
     return state.read()
 
 

@@ -54,14 +54,14 @@ cut AS (SELECT max(business_day) - 6 AS cutoff FROM final),
 factors AS (
   SELECT t.days_ahead, sum(f.final_bo) / sum(t.bo) AS factor
   FROM triangle t JOIN final f USING (pos_cinema_name, film_name, business_day)
-  WHERE t.days_ahead <= 7 AND t.business_day < (SELECT cutoff FROM cut)
+  WHERE t.business_day < (SELECT cutoff FROM cut)
   GROUP BY t.days_ahead HAVING sum(t.bo) > 0
 ),
 held AS (
   SELECT t.days_ahead, t.bo, f.final_bo, k.factor
   FROM triangle t JOIN final f USING (pos_cinema_name, film_name, business_day)
   JOIN factors k USING (days_ahead)
-  WHERE t.days_ahead <= 7 AND t.business_day >= (SELECT cutoff FROM cut)
+  WHERE t.business_day >= (SELECT cutoff FROM cut)
 )
 SELECT days_ahead, count(*) AS cells, any_value(factor) AS factor,
   avg(abs(bo * factor - final_bo)) AS model_mae, avg(abs(bo - final_bo)) AS naive_mae,

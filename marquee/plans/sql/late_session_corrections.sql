@@ -10,20 +10,24 @@ WITH state AS (
     FROM session_exports
   ) WHERE rn = 1
 ),
-state_parsed AS (
-  SELECT *,
-    CAST(show_ts - INTERVAL 6 HOUR AS DATE) AS business_day,
-    regexp_replace(film_name, '（.*?）|\(.*?\)|[\s\p{Z}\x0b\x1c-\x1f\x85]+', '', 'g') AS film_key
-  FROM (
-    SELECT *,
-      CASE WHEN regexp_full_match(show_time, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}')
-           THEN try_strptime(show_time, '%Y-%m-%d %H:%M:%S') END AS show_ts
-    FROM state
-  )
+readable AS (
+  SELECT * FROM (
+    SELECT *, CAST(show_ts - INTERVAL 6 HOUR AS DATE) AS business_day, row_number() OVER (
+      PARTITION BY session_id
+      ORDER BY export_date DESC, coalesce(is_latest = '是', false) DESC, updated_at DESC,
+        people DESC NULLS LAST, bo DESC NULLS LAST, seats DESC NULLS LAST,
+        occupancy DESC NULLS LAST, status DESC NULLS LAST, is_latest DESC NULLS LAST,
+        show_time DESC NULLS LAST, film_name DESC NULLS LAST, hall_name DESC NULLS LAST,
+        pos_cinema_name DESC NULLS LAST) AS rn
+    FROM (
+      SELECT *, CASE WHEN regexp_full_match(show_time, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}')
+        THEN try_strptime(show_time, '%Y-%m-%d %H:%M:%S') END AS show_ts
+      FROM session_exports)
+    WHERE show_ts IS NOT NULL
+  ) WHERE rn = 1
 ),
-open_state AS (SELECT * FROM state_parsed WHERE show_ts IS NOT NULL AND status = '开启'),
-final AS (SELECT session_id, business_day, export_date AS late_export, people AS people_after, bo AS bo_after
-  FROM state_parsed WHERE show_ts IS NOT NULL AND export_date > business_day),
+final AS (SELECT s.session_id, r.business_day, s.export_date AS late_export, s.people AS people_after, s.bo AS bo_after
+  FROM state s JOIN readable r USING (session_id) WHERE s.export_date > r.business_day),
 early AS (
   SELECT e.*, row_number() OVER (
     PARTITION BY e.session_id
