@@ -75,18 +75,19 @@ def load_session_exports(spark: SparkSession, data_dir: str, location: str | Non
 
     The typed table and the quarantine side table are each written once for
     the input files as they are, by path, size and time of change. A rerun
-    reads the committed tables; new or changed files lead to a fresh load.
+    reads the committed tables; new or changed files lead to a fresh load,
+    kept beside the earlier ones in a folder of its own.
     """
     raw = _exports(spark, data_dir)
     state = raw.select(_file_key().alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
-    root = f"{store_location(spark, 'load_session_exports', data_dir, location)}/files={state}"
+    root = store_location(spark, "load_session_exports", data_dir, location)
     commit_once(
-        spark, f"{root}/quarantine",
+        spark, f"{root}/quarantine/files-{state}",
         lambda: ss.with_show_time(raw).where(F.col("show_ts").isNull()).select(*SESSION_EXPORTS.fieldNames()),
         SESSION_EXPORTS, ["export_date"],
     )
     return commit_once(
-        spark, f"{root}/typed", lambda: ss.typed_exports(raw), TYPED_EXPORTS, ["export_date"]
+        spark, f"{root}/typed/files-{state}", lambda: ss.typed_exports(raw), TYPED_EXPORTS, ["export_date"]
     )
 
 
