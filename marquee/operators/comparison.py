@@ -6,8 +6,10 @@ Plan shape. The heavy input, session exports, is filtered to the reported
 joined afterwards is small: per-cinema-day totals, the rival tables for the
 run dates, and the dimensions. Report keys (run date, film, business day) are
 a calendar-sized set; each cinema and each rival pair expands into them with
-``explode`` over the run dates and an equi-join on ``fetch_date``, so there is
-no cartesian product and the expansion is linear in the output.
+``explode`` over the run dates and an equi-join, so there is no cartesian
+product and the expansion is linear in the output. Where many run dates and
+films are reported at once, cinemas are dealt into slices, so that no task has
+to expand all cinemas of a run date.
 
 Multiplicities are those of a bag join: a rival with two matching sheet rows
 gives two report rows, and a code listed twice in the baselines doubles its
@@ -27,6 +29,9 @@ from marquee.operators import rivals as rv
 from marquee.operators import sessions as ss
 from marquee.schemas import MONEY, REPORT_COLUMNS
 
+#: Slices of cinemas per run date when many run dates are reported at once.
+CINEMA_SLICES = 32
+
 
 def active_cinemas(cinemas: DataFrame) -> DataFrame:
     return cinemas.where(F.col("op_status") == 1)
@@ -53,9 +58,21 @@ def run_dates_column(targets: DataFrame) -> Column:
     return targets.agg(F.array_sort(F.collect_set("fetch_date"))).scalar()
 
 
-def expand_to_keys(dim: DataFrame, keys: DataFrame, run_dates: Column) -> DataFrame:
-    """Each dimension row once per report key of every run date."""
-    return dim.withColumn("fetch_date", F.explode(run_dates)).join(keys, "fetch_date")
+def expand_to_keys(dim: DataFrame, keys: DataFrame, run_dates: Column, slices: int | None = None) -> DataFrame:
+    """Each dimension row once per report key of every run date.
+
+    With ``slices``, cinemas are dealt into that many slices and rows are
+    placed by run date and slice before they expand. The number of partitions
+    is set here because the rows are tiny until then: sized by their bytes,
+    they would all go to one or two tasks.
+    """
+    dated = dim.withColumn("fetch_date", F.explode(run_dates))
+    if slices is None:
+        return dated.join(keys, "fetch_date")
+    parts = int(dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = dated.withColumn("__slice", F.pmod(F.xxhash64("cinema_code"), F.lit(slices)).cast("int"))
+    copied = keys.withColumn("__slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return placed.repartition(parts, "fetch_date", "__slice").join(copied, ["fetch_date", "__slice"]).drop("__slice")
 
 
 def date_spine(
@@ -141,6 +158,7 @@ def compare(
     keys: DataFrame,
     run_dates: Column,
     run_date_list: Sequence[dt.date | str] | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Comparison rows for a table of (fetch_date, film_name, film_date) report keys.
 
@@ -156,7 +174,7 @@ def compare(
         rival_total = rival_total.where(F.col("fetch_date").isin(dates))
 
     totals = materialised(title_day_totals(ss.kept_rows(exports, days)))
-    return assemble(totals, cinemas, rival_links, rival_film, rival_total, baselines, keys, run_dates)
+    return assemble(totals, cinemas, rival_links, rival_film, rival_total, baselines, keys, run_dates, slices)
 
 
 def materialised(totals: DataFrame) -> DataFrame:
@@ -179,6 +197,7 @@ def assemble(
     baselines: DataFrame,
     keys: DataFrame,
     run_dates: Column,
+    slices: int | None = None,
 ) -> DataFrame:
     """Comparison rows from per-title day totals and the report keys."""
     totals = totals.where(F.col("vista_cinema_name").isNotNull())
@@ -195,6 +214,7 @@ def assemble(
         active_cinemas(cinemas).select("cinema_code", "cinema_name", "vista_cinema_name"),
         keys,
         run_dates,
+        slices,
     )
     own = (
         own_spine.join(film_totals, ["fetch_date", "film_date", "vista_cinema_name", "film_name"], "left")
@@ -212,7 +232,7 @@ def assemble(
         )
     )
 
-    rival_spine = expand_to_keys(rival_pairs_active(rival_links, cinemas), keys, run_dates)
+    rival_spine = expand_to_keys(rival_pairs_active(rival_links, cinemas), keys, run_dates, slices)
     film_rows = rv.with_film_key(rival_film).select(
         "compete_cinema_code", "film_date", "fetch_date", F.col("film_key").alias("film_name"),
         "bo", "people", "session", "occupancy",
@@ -307,4 +327,5 @@ def presale_comparison_all_films(
         baselines,
         report_keys(targets, days),
         run_dates_column(date_rules.select("fetch_date")),
+        slices=CINEMA_SLICES,
     )

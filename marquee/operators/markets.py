@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import sessions as ss
@@ -82,50 +82,40 @@ def forecast_final_box_office(triangle: DataFrame, factors: DataFrame) -> DataFr
              "presale_bo", "factor", "forecast_bo")
 
 
-def demand_features(exports: DataFrame, cinemas: DataFrame, top_films: int = 8, horizon: int = 3) -> DataFrame:
-    """Per operating cinema: its pre-sale curve shape and film mix as shares.
+def demand_features(exports: DataFrame, cinemas: DataFrame, curve_width: int = 32, film_width: int = 64) -> DataFrame:
+    """Per operating cinema: its pre-sale curve and film mix, as points to compare.
 
-    Curve: share of tickets recorded 0..horizon days ahead (pooled over films
-    and days). Mix: share of screenings in each of the chain's ``top_films``
-    most screened films, plus the rest.
+    Curve: the share of tickets recorded each number of days ahead, pooled over
+    films and days. Mix: the share of screenings of each film. However many
+    horizons and films there are, all take part: every one has a direction of
+    random signs, drawn from its hash, and a cinema's point is the sum of these
+    weighted by its shares. Distances between points come close to those
+    between the full lists of shares.
     """
-    rows = ss.open_latest_rows(exports).where(F.col("pos_cinema_name").isNotNull())
-    rows = rows.join(
+    rows = ss.open_latest_rows(exports).where(F.col("pos_cinema_name").isNotNull()).join(
         cinemas.where(F.col("op_status") == 1).select(
             F.col("vista_cinema_name").alias("pos_cinema_name"), "cinema_code"
         ),
         "pos_cinema_name",
     )
-    ahead = F.least(F.greatest(F.datediff("business_day", "export_date"), F.lit(0)), F.lit(horizon))
-    curve = (
-        rows.withColumn("d", ahead).groupBy("cinema_code")
-        .pivot("d", list(range(horizon + 1))).agg(F.coalesce(F.sum("people"), F.lit(0)))
+    ahead = F.datediff("business_day", "export_date")
+    cells = rows.groupBy("cinema_code", "film_key", ahead.alias("ahead")).agg(
+        F.coalesce(F.sum("people"), F.lit(0)).alias("tickets"),
+        F.when(F.col("ahead") >= 0, F.count(F.lit(1))).otherwise(0).alias("shows"),
     )
-    curve_cols = [str(i) for i in range(horizon + 1)]
-    curve_total = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in curve_cols), F.lit(0))
-    curve = curve.select(
-        "cinema_code",
-        *[(F.coalesce(F.col(f"`{c}`"), F.lit(0)) / F.greatest(curve_total, F.lit(1))).alias(f"ahead_{c}")
-          for c in curve_cols],
+    # Exports after the day hold its final figures, as one on the day does.
+    cells = cells.withColumns({
+        "__curve": F.xxhash64(F.greatest("ahead", F.lit(0))), "__film": F.xxhash64("film_key"),
+    })
+
+    def point(name: str, bits: str, weight: str, width: int) -> list[Column]:
+        total = F.greatest(F.sum(weight), F.lit(1)) * width**0.5
+        sign = lambda i: F.getbit(bits, F.lit(i)) * 2 - 1
+        return [(F.sum(sign(i) * F.col(weight)) / total).alias(f"{name}_{i}") for i in range(width)]
+
+    return cells.groupBy("cinema_code").agg(
+        *point("ahead", "__curve", "tickets", curve_width), *point("film", "__film", "shows", film_width)
     )
-    latest = rows.where(F.col("export_date") <= F.col("business_day"))
-    film_rank = (
-        latest.groupBy("film_key").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("r", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("film_key"))))
-    )
-    named = latest.join(film_rank.where(F.col("r") <= top_films).select("film_key", "r"), "film_key", "left")
-    slot = F.coalesce(F.col("r"), F.lit(0)).cast("int")
-    mix = named.withColumn("slot", slot).groupBy("cinema_code").pivot("slot", list(range(top_films + 1))).agg(
-        F.count(F.lit(1))
-    )
-    mix_cols = [str(i) for i in range(top_films + 1)]
-    mix_total = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in mix_cols), F.lit(0))
-    mix = mix.select(
-        "cinema_code",
-        *[(F.coalesce(F.col(f"`{c}`"), F.lit(0)) / F.greatest(mix_total, F.lit(1))).alias(f"film_{c}")
-          for c in mix_cols],
-    )
-    return curve.join(mix, "cinema_code", "full").na.fill(0.0)
 
 
 def cluster_cinemas(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

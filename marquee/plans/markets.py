@@ -15,10 +15,15 @@ def competition_market_components(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def film_demand_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Operating cinemas clustered by pre-sale curve shape and film mix."""
+    """Operating cinemas clustered by pre-sale curve shape and film mix.
+
+    The features, one row per cinema, are stored before fitting, which reads
+    them many times.
+    """
     exports = read_table(spark, data_dir, "session_exports")
     cinemas = read_table(spark, data_dir, "cinemas")
-    clusters = mk.cluster_cinemas(mk.demand_features(exports, cinemas), k=k)
+    features = mk.demand_features(exports, cinemas).checkpoint()
+    clusters = mk.cluster_cinemas(features, k=k).select("cinema_code", "cluster")
     return cinemas.select("cinema_code", "cinema_name", "city").join(clusters, "cinema_code")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -210,10 +211,46 @@ def test_forecast_beats_presale_on_held_out_days(spark, sf01):
 def test_clusters_cover_operating_cinemas(spark, sf01):
     clusters = markets.film_demand_clusters(spark, sf01).collect()
     active = read_table(spark, sf01, "cinemas").where("op_status = 1").count()
-    assert len(clusters) <= active and len({c.cinema_code for c in clusters}) == len(clusters)
+    assert 0 < len(clusters) <= active and len({c.cinema_code for c in clusters}) == len(clusters)
     assert {c.cluster for c in clusters} <= set(range(4))
 
 
+def test_every_film_and_horizon_counts_in_demand_features(spark):
+    from marquee.operators.markets import demand_features
+
+    schema = ("session_id long, export_date date, pos_cinema_name string, hall_name string, film_name string, show_time string, "
+                   "status string, is_latest string, bo double, people long, seats long, occupancy double, updated_at timestamp")
+    cinemas = spark.createDataFrame([("001", "Alpha", 1)], "cinema_code string, vista_cinema_name string, op_status int")
+
+    def shares(films, day="2020-08-14"):
+        """Made-up screenings of one cinema: one for each film, and its features."""
+        shows = [(i, dt.date(2020, 8, 1), "Alpha", "1", f, f"{day} 12:00:00", "开启", "是", 1.0, 10, 100, 0.1, None)
+                 for i, f in enumerate(films)]
+        exports = spark.createDataFrame(shows, schema)
+        row = demand_features(exports, cinemas).collect()[0].asDict()
+        return {k: v for k, v in row.items() if k != "cinema_code"}
+
+    films = [f"film{i}" for i in range(9)] * 2
+    base, other = shares(films), shares([*films[:-1], "film9"])
+    distance = lambda a, b, part: sum((a[k] - b[k]) ** 2 for k in a if k.startswith(part)) ** 0.5
+    assert distance(base, other, "ahead") == 0
+    # One screening of 18 moved from one film to another: the shares lie sqrt(2)/18 apart.
+    assert distance(base, other, "film") == pytest.approx(2**0.5 / 18, rel=0.4)
+    assert distance(shares(films, "2020-08-10"), base, "ahead") > 0.5  # nine and thirteen days ahead
+
+
+def test_all_films_expand_in_many_tasks(spark):
+    """Made-up cinemas and report keys of a single run date."""
+    dim = spark.range(400).select(F.format_string("%08d", "id").alias("cinema_code"))
+    keys = spark.range(50).select(F.lit("2020-08-01").cast("date").alias("fetch_date"), F.col("id").alias("film_name"))
+    dates = F.array(F.lit("2020-08-01").cast("date"))
+    spread = cmp.expand_to_keys(dim, keys, dates, slices=32)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 6 and sum(sizes) == 20_000 and max(sizes) < 10_000
+    assert spread.columns == cmp.expand_to_keys(dim, keys, dates).columns
+    _same_rows(spread, cmp.expand_to_keys(dim, keys, dates))
+
+
 def test_load_session_exports_store(spark, sf01, scratch_dir):
     typed = sessions.load_session_exports(spark, sf01, location=scratch_dir)
     raw = read_table(spark, sf01, "session_exports")
