@@ -305,6 +305,24 @@ def presale_comparison_all_films(
     rival_film_sheet: DataFrame,
     rival_total_sheet: DataFrame,
     baselines: DataFrame,
+) -> DataFrame:
+    """The comparison for every run date of the rules and every film on sale, from raw sheets."""
+    return compare_all_films(
+        exports, date_rules, cinemas, rival_links,
+        rv.ingest_rival_film(rival_film_sheet, rival_links),
+        rv.ingest_rival_total(rival_total_sheet, rival_links),
+        baselines,
+    )
+
+
+def compare_all_films(
+    exports: DataFrame,
+    date_rules: DataFrame,
+    cinemas: DataFrame,
+    rival_links: DataFrame,
+    rival_film: DataFrame,
+    rival_total: DataFrame,
+    baselines: DataFrame,
 ) -> DataFrame:
     """The comparison for every run date of the rules and every film on sale, in one plan.
 
@@ -322,8 +340,8 @@ def presale_comparison_all_films(
         totals,
         cinemas,
         rival_links,
-        rv.ingest_rival_film(rival_film_sheet, rival_links),
-        rv.ingest_rival_total(rival_total_sheet, rival_links),
+        rival_film,
+        rival_total,
         baselines,
         report_keys(targets, days),
         run_dates_column(date_rules.select("fetch_date")),

@@ -97,6 +97,8 @@ class AppendTable:
             paths.append(f"{self.folder}/{b}/{data}")
         if not paths:
             return self.spark.createDataFrame([], self.schema)
+        if not self.partition_by:  # one scan, however many batches there are
+            return self.spark.read.schema(self.schema).parquet(*paths)
         frames = [read_parquet(self.spark, p, self.schema).select(*self.schema.fieldNames()) for p in paths]
         return functools.reduce(DataFrame.unionByName, frames)
 

@@ -64,3 +64,19 @@ def test_sql_over_views_with_parameters(spark):
         {"rules": t["date_rules"]}, d=dt.date(2020, 8, 11),
     )
     assert [str(r.film_date) for r in out.collect()] == ["2020-08-14", "2020-08-15"]
+
+
+def test_export_files_by_header(spark, tmp_path):
+    """Made-up exports whose columns stand in different orders."""
+    from marquee.sources.exports import read_export_files
+
+    names = ["影院", "影片", "场次时间", "场次状态", "是否最新", "票房", "人数", "总座位数", "上座率", "session_id", "hall_name", "updated_at"]
+    values = ["Alpha", '"A ""B"", C"', "2020-8-1 9:5:0", '""', "", "12.5", "3", "100", "0.03", "7", "1", "2020-08-01 10:00:00"]
+    (tmp_path / "SessionRevenue_20200801.csv").write_text(",".join(names) + "\n" + ",".join(values) + "\n", "utf-8")
+    (tmp_path / "SessionRevenue_20200802.csv").write_text(
+        ",".join([*names[::-1], "more"]) + "\n" + ",".join([*values[::-1], "x"]) + "\n", "utf-8")
+    first, second = read_export_files(spark, [str(f) for f in sorted(tmp_path.glob("*.csv"))]).orderBy("export_date").collect()
+    assert (str(first.export_date), str(second.export_date)) == ("2020-08-01", "2020-08-02")
+    for r in (first, second):
+        assert (r.pos_cinema_name, r.film_name, r.status, r.is_latest) == ("Alpha", 'A "B", C', "", None)
+        assert (r.session_id, r.bo, r.people, r.seats, str(r.updated_at)) == (7, 12.5, 3, 100, "2020-08-01 10:00:00")
