@@ -80,15 +80,17 @@ def with_rare_members(docs: DataFrame, width: int, percent: int, block_bytes: in
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [unpack(k) for k in table["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, "<u2") for c in table["counts"].to_pylist()])
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        # Keys are unpacked block by block, since all of them with their places would take several times the memory.
+        blocks = [k.as_buffer() for k in table["keys"]]
+        every = distinct(np.concatenate([unpack(k) for k in blocks]))
+        total = np.zeros(len(every), np.int64)
+        for k, n in zip(blocks, table["counts"], strict=True):
+            total[np.searchsorted(every, unpack(k))] += np.frombuffer(n.as_buffer(), "<u2")
         # Logarithmic steps fit a byte and keep the order; 0 means a single document.
-        level = np.minimum(np.ceil(8 * np.log2(np.bincount(place, counts))), 255).astype(np.uint8)[place]
-        ends = np.cumsum([len(k) for k in keys]).tolist()
+        level = np.minimum(np.ceil(8 * np.log2(total)), 255).astype(np.uint8)
         return pa.table({
             "block": table["block"], "part": table["part"],
-            "levels": pa.array([level[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary())})
+            "levels": pa.array([level[np.searchsorted(every, unpack(k))].tobytes() for k in blocks], pa.binary())})
 
     def choose(table: pa.Table, answers: pa.Table) -> pa.Table:
         sets = text_sets(table["text"], width)
