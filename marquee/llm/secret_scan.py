@@ -2,20 +2,20 @@
 
 A document is layer 0 of a worklist. Each layer is scanned, then unwrapped:
 URL and Unicode escapes are decoded in place, base64 runs become layers of
-their own, and compressed data in them is unpacked. New layers join the list
-until none is left; a layer text met before is not looked at again, so loops
-end. Every character of a layer knows the part of the document that it came
+their own, and compressed data in them is unpacked. A base64 run goes on over
+line ends and is decoded at all four alignments, because words, paths or other
+lines may stand right before the encoded data. New layers join the list until
+none is left; a layer text met before at the same place is not looked at again,
+so loops end. Every character of a layer knows the part of the document that it came
 from, and each find is reported as the span of the document that holds it.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 from collections.abc import Iterator
 import hashlib
-import itertools
 import lzma
 import re
 import zlib
@@ -31,7 +31,16 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Line ends, also escaped ones as in JSON, with the white space around them.
+BREAK = re.compile(r"[\t\x20]*+(?:(?:[\r\n]|\\[rn])[\t\x20]*+)++")
+#: The shortest secret, 'token=' and a value of 8, has 14 characters, and 19 in base64.
+SHORTEST, SHORTEST_ENCODED = 14, 19
+SIGN = "[A-Za-z0-9+/_-]"
+ENCODED = re.compile(rf"(?<!{SIGN}){SIGN}++(?:(?:{BREAK.pattern}{SIGN}++)++|(?<={SIGN}{{{SHORTEST_ENCODED}}}))={{0,2}}")
+#: Every secret, and every encoding of one in text, is such a run.
+PRINTED = re.compile(rb"[\t\n\r\x20-\x7e]{%d}" % SHORTEST)
+#: How gzip, zlib, bzip2 and xz data begin.
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 #: Unpacked data is read in pieces of this many bytes, each with the end of the one before.
 PIECE, OVERLAP = 1 << 22, 1 << 12
 SPAN = T.StructType([
@@ -55,8 +64,7 @@ def plain_finds(text: str) -> list[tuple[int, int, int]]:
 
 def may_hide(text: str) -> bool:
     """False for texts in which nothing can be encoded."""
-    return "%" in text and ESCAPED.search(text) is not None or "\\" in text or any(
-        len(run) >= 20 and ENCODED.search(run) for run in text.split())
+    return "%" in text and ESCAPED.search(text) is not None or "\\" in text or next(encoded_runs(text), None) is not None
 
 
 def unescaped(text: str, origin: Origin) -> tuple[str, Origin] | None:
@@ -83,64 +91,58 @@ def unescaped(text: str, origin: Origin) -> tuple[str, Origin] | None:
     return "".join([*parts, text[at:]]), (np.concatenate([*first, starts[at:]]), np.concatenate([*last, ends[at:]]))
 
 
-def unpacked(data: bytes) -> Iterator[bytes]:
-    """Pieces of compressed data; nothing if it isn't any."""
-    if data[:2] == b"\x1f\x8b":
-        make = lambda: zlib.decompressobj(31)
-    elif len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0:
-        make = lambda: zlib.decompressobj(15)
-    elif data[:3] == b"BZh":
-        make = bz2.BZ2Decompressor
-    elif data[:6] == b"\xfd7zXZ\x00":
-        make = lzma.LZMADecompressor
+def unpacked(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """Pieces of the compressed data that ``data`` begins with, and how much of ``data`` it takes (all, until its end is met)."""
+    if data[:1] == b"\x1f":
+        reader = zlib.decompressobj(31)
+    elif data[:1] == b"\x78":
+        reader = zlib.decompressobj(15)
+    elif data[:1] == b"B":
+        reader = bz2.BZ2Decompressor()
     else:
-        return
-    reader, tail = make(), b""
+        reader = lzma.LZMADecompressor()
+    rest, tail = data, b""
     try:
         while True:
-            piece = reader.decompress(data, PIECE)
+            piece = reader.decompress(rest, PIECE)
             if piece:
-                yield tail + piece
+                yield tail + piece, len(data) - len(reader.unused_data)
                 tail = (tail + piece)[-OVERLAP:]
-            data = getattr(reader, "unconsumed_tail", b"")
-            if reader.eof or (not piece and not data):
+            rest = getattr(reader, "unconsumed_tail", b"")
+            if reader.eof or (not piece and not rest):
                 return
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
         return
 
 
-def readable(data: bytes) -> str | None:
-    """The bytes as text, if nearly all of it is printable."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        text = data.decode("utf-8", "replace")
-        if text.count("�") > len(text) // 20 + 2:
-            return None
-    return text if sum(c.isprintable() or c in "\n\r\t" for c in text) >= 0.9 * len(text) else None
+def encoded_runs(text: str) -> Iterator[tuple[str, np.ndarray, int]]:
+    """Each base64 run without its line ends and padding, the places of its characters, and its end with padding."""
+    for m in ENCODED.finditer(text):
+        if m.end() - m.start() >= SHORTEST_ENCODED:
+            cuts = [m.start(), *[at for b in BREAK.finditer(text, m.start(), m.end()) for at in b.span()], m.start() + len(m.group().rstrip("="))]
+            lines = list(zip(cuts[::2], cuts[1::2], strict=True))
+            if sum(b - a for a, b in lines) >= SHORTEST_ENCODED:
+                yield "".join(text[a:b] for a, b in lines), np.concatenate([np.arange(a, b) for a, b in lines]), m.end()
 
 
 def decoded_runs(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
-    """A layer for each base64 run that holds text or compressed data."""
+    """Layers for the text and the compressed data in each base64 run, one character a byte."""
     starts, ends = origin
-    for m in ENCODED.finditer(text):
-        run = m.group().rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), validate=True)
-        except (binascii.Error, ValueError):
-            continue
-        first, last = starts[m.start()], ends[m.end() - 1]
-        packed = unpacked(data)
-        head = next(packed, None)
-        for piece in itertools.chain([data if head is None else head], packed):
-            new = readable(piece)
-            if new and len(new) >= 12:
-                if head is None and len(new) == len(data):  # one byte a character: four characters hold three
-                    at = np.arange(len(data)) * 4 // 3 + m.start()
-                    to = np.minimum(-(-(np.arange(len(data)) + 1) * 4 // 3) + m.start(), m.end()) - 1
-                    yield new, (starts[at], ends[to])
-                else:
-                    yield new, (np.full(len(new), first), np.full(len(new), last))
+    for run, places, stop in encoded_runs(text):
+        run = run.replace("-", "+").replace("_", "/")
+        for shift in range(4):
+            own = run[shift:len(run) - ((len(run) - shift) % 4 == 1)]
+            data = binascii.a2b_base64(own + "=" * (-len(own) % 4))
+            if PRINTED.search(data):  # four characters hold three bytes
+                byte = np.arange(len(data))
+                yield data.decode("latin-1"), (starts[places[shift + byte * 4 // 3]], ends[places[shift - (-(byte + 1) * 4 // 3) - 1]])
+            for m in PACKED.finditer(data):
+                first = starts[places[shift + m.start() * 4 // 3]]
+                for piece, used in unpacked(data[m.start():]):
+                    if PRINTED.search(piece):
+                        upto = m.start() + used
+                        last = ends[stop - 1 if upto == len(data) else places[shift - (-upto * 4 // 3) - 1]]
+                        yield piece.decode("latin-1"), (np.full(len(piece), first), np.full(len(piece), last))
 
 
 def inner_layers(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
@@ -161,13 +163,13 @@ def find_secrets(text: str | None) -> list[dict]:
     found = {(a, k, b): 0 for a, k, b in plain_finds(text)}
     if may_hide(text):
         whole = (np.arange(len(text)), np.arange(1, len(text) + 1))
-        seen = {digest(text)}
+        seen = {(digest(text), 0, len(text))}
         work = [inner_layers(text, whole)]  # depth first, so that one unpacked piece is held at a time
         while work:
             layer, (starts, ends) = next(work[-1], ("", whole))
             if not layer:
                 work.pop()
-            elif (mark := digest(layer)) not in seen:
+            elif (mark := (digest(layer), int(starts[0]), int(ends[-1]))) not in seen:
                 seen.add(mark)
                 for a, k, b in plain_finds(layer):
                     found.setdefault((int(starts[a]), k, int(ends[b - 1])), len(work))

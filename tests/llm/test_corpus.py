@@ -154,6 +154,22 @@ def test_secrets_behind_encodings():
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("plain %41%42 text") == []
 
 
+def test_secrets_in_wrapped_and_joined_base64():
+    """The credentials and the settings around them are made up for the test."""
+    plain, short = 'password = "hunter2hunter2"', base64.b64encode(b"token=a1b2c3d4").decode()
+    encode = lambda data: base64.b64encode(data).decode()
+    packed = encode(gzip.compress("".join(f"key{i * i} = {i ** 5}\n" for i in range(60)).encode() + plain.encode()))
+    wrap = lambda code, end: end.join(code[i:i + 76] for i in range(0, len(code), 76))
+    texts = [wrap(encode(b"." * n + plain.encode() + b"." * 60), "\n") for n in range(57)]
+    texts += [wrap(packed, end) for end in ("\n", "\r\n", "\n    ", "\\n")] + [short]
+    texts += [before + code for before in ("https://h.example/cb/", "x-", "x_", "key\n", "ab/") for code in (short, encode(plain.encode()), packed)]
+    for text in texts:
+        found = secret_scan.find_secrets(f"see {text}\nthanks")
+        assert [s["kind"] for s in found] == ["assign"], text
+        assert 4 <= found[0]["start"] < found[0]["end"] <= 4 + len(text)
+    assert len(secret_scan.find_secrets(f"{short} and {short}")) == 2
+
+
 def test_jaccard_join_equals_brute_force(spark):
     random.seed(6)
     base = [random.choices([f"w{i}" for i in range(500)], k=n) for n in (6, 8, 9, 12, 60, 200) for _ in range(4)]
