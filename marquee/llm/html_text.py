@@ -34,6 +34,8 @@ AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|disclaimer|footer|footnav|gdpr|"
     r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|"
     r"responses|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-]|\d)", re.I)
+#: Class names that tell of such a part, but stand at the elements around it: has-sidebar, comments-open.
+STATE = re.compile(r"(?:^|[_-])(?:has|no|with|without|hide|show)[_-]|[_-](?:open|closed|enabled|disabled)$", re.I)
 #: What an opening tag closes if it is still open, and the elements that protect it.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
@@ -47,7 +49,7 @@ class Page:
     """A page's elements and blocks of text, in order."""
 
     def __init__(self, html: str):
-        self.parent, self.tag, self.path, self.outside = [-1], [""], [""], [False]
+        self.parent, self.tag, self.path, self.marked = [-1], [""], [""], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.text: list[str] = []
         self.linked, self.in_link, self.here = 0, False, 0
@@ -60,6 +62,8 @@ class Page:
                 self.meet(m[3].lower(), bool(m[2]), m[4])
         self.add(html[at:])
         self.end_block()
+        self.unmark_wrappers()
+        self.outside = self.inherited(self.marked)
 
     def add(self, text: str) -> None:
         if self.in_link:
@@ -91,11 +95,12 @@ class Page:
     def enter(self, tag: str, attributes: str) -> None:
         names = {k.lower(): a or b or c for k, a, b, c in NAMED.findall(attributes)} if attributes else {}
         kind = ".".join(sorted(set(re.sub(r"\d+", "", names.get("class", "")).lower().split())))
-        marked = tag not in ("html", "body", "article", "main") and any(AROUND.search(v) for v in names.values())
+        marked = tag not in ("html", "body", "article", "main") and any(
+            AROUND.search(v) and any(AROUND.search(w) and not STATE.search(w) for w in v.split()) for v in names.values())
         self.parent.append(self.here)
         self.tag.append(tag)
         self.path.append(f"{self.path[self.here]}/{tag}{'.' + kind if kind else ''}")
-        self.outside.append(self.outside[self.here] or tag in OUTSIDE or marked)
+        self.marked.append(tag in OUTSIDE or marked)
         self.here = len(self.parent) - 1
 
     def leave(self, tags: set[str], scopes: set[str] | frozenset[str]) -> None:
@@ -108,6 +113,37 @@ class Page:
         if at > 0:
             self.here = self.parent[at]
 
+    def inherited(self, flags: list[bool]) -> list[bool]:
+        """For each element whether it or one around it has the flag."""
+        out = flags[:1]
+        for at in range(1, len(flags)):  # parents come first
+            out.append(flags[at] or out[self.parent[at]])
+        return out
+
+    def unmark_wrappers(self) -> None:
+        """Unmark elements around the whole article, such as a form around the page.
+
+        They hold most of the unlinked text, and the page's title or main
+        element, or nearly no text is left without them. Comments that are
+        longer than their article stay marked.
+        """
+        held = [0] * len(self.tag)
+        for at, text, linked in self.blocks:
+            held[at] += len(text) - linked
+        own = held[:]
+        for at in range(len(held) - 1, 0, -1):
+            held[self.parent[at]] += held[at]
+        wide = [at for at in range(1, len(held)) if self.marked[at] and 2 * held[at] > held[0]]
+        if wide:
+            heads = {self.tag.index(t) for t in ("h1", "main") if t in self.tag}
+            for at in list(heads):
+                while at > 0:
+                    at = self.parent[at]
+                    heads.add(at)
+            for at in wide:
+                left = sum(n for n, out in zip(own, self.inherited(self.marked), strict=True) if not out)
+                self.marked[at] = at not in heads and 100 * left >= held[at]
+
     def container(self, at: int) -> int:
         while at > 0 and self.tag[at] not in CONTAINERS:
             at = self.parent[at]
@@ -134,9 +170,7 @@ class Page:
         """Text of the containers on ``path``, or on the page's own best path if it has none."""
         if path is None or path not in self.path:
             path = self.best()[0]
-        inside = [p == path for p in self.path]
-        for at in range(1, len(inside)):  # parents come first
-            inside[at] = inside[at] or inside[self.parent[at]]
+        inside = self.inherited([p == path for p in self.path])
         return "\n".join(text for at, text, _ in self.blocks if inside[at] and not self.outside[at])
 
 

@@ -107,6 +107,17 @@ def test_page_text(spark):
     assert (got[3], got[4], got[5]) == ("", "", "plain words")
 
 
+@pytest.mark.parametrize("around", ['form id="aspnetForm"', 'div class="layout has-sidebar"', 'div class="no-sidebar"', 'div class="right-sidebar"'])
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", ""])
+def test_page_text_inside_a_wrapper(around, title):
+    story = "<p>" + "The story goes on for a while. " * 9 + "</p>"
+    page = f"<body><{around}><nav>Menu</nav><div class=content>{title}{story}</div><div class=sidebar><p>Other news</p></div></{around.split()[0]}></body>"
+    text = html_text.Page(page).main_text(None)
+    assert "The story goes on" in text and ("Title" in text) == bool(title) and "Menu" not in text and "Other" not in text
+    comments = f"<body><div><h1>Title</h1><p>A short story.</p></div><div class=comments>{story * 3}</div></body>"
+    assert html_text.Page(comments).main_text(None) == "Title\nA short story."
+
+
 def test_personal_data_checked_spans(spark):
     """All addresses and numbers are made up for the test."""
     texts = ["write to a.b@c.example.org or x@y", "1.2.3.4 256.1.1.1 007.1.1.255", "4111 1111 1111 1111, 4111111111111112", "+1 (555) 010-4567 +12",
