@@ -3,8 +3,9 @@
 Each page scores its containers (elements that hold blocks of text) and votes
 for the best one under its generalised path: tags and classes from the body
 down, digits removed. Spark adds up the votes of each host. Every page is then
-read again, taking the text of the containers on its host's winning path; a
-page without that path uses its own best container.
+read again, taking the text of the containers on its host's winning path and
+the parts of the article beside them; a page without that path uses its own
+best container.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements that can be the page's main container.
 CONTAINERS = frozenset("article blockquote body center div html main section table tbody td tr".split())
+#: Elements that hold an article's text.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote li dd td".split())
 #: Elements whose text is never part of the article.
 OUTSIDE = frozenset("aside button dialog footer form header menu nav".split())
 #: Elements whose content is not text at all.
@@ -166,11 +169,42 @@ class Page:
         path = max(paths, key=lambda p: (paths[p], p), default="")
         return path, paths.get(path, 0.0)
 
+    def with_parts(self, chosen: list[bool]) -> list[bool]:
+        """For each element whether it is in a chosen one, or in a part of the same article beside it.
+
+        Such parts branch off from the elements around the chosen ones. Within
+        an article element all belong to it that are not mostly links, where
+        its headings never count as links; elsewhere those that have headings,
+        paragraphs or long texts, and few links.
+        """
+        inside, whole = self.inherited(chosen), self.inherited([t == "article" for t in self.tag])
+        around = [False] * len(chosen)
+        for at, _, _ in self.blocks:
+            around[at] = around[at] or inside[at] and not self.outside[at]
+        for at in range(len(chosen) - 1, 0, -1):
+            around[self.parent[at]] = around[self.parent[at]] or around[at]
+        around = [a and not i for a, i in zip(around, inside, strict=True)]
+        branch = [0]
+        for at in range(1, len(chosen)):
+            branch.append(at if around[at] or around[self.parent[at]] else branch[self.parent[at]])
+        sizes: dict[int, list[int]] = {}
+        for at, text, linked in self.blocks:
+            if not inside[at] and not self.outside[at]:
+                size = sizes.setdefault(branch[at], [0, 0, 0])
+                size[0] += len(text)
+                size[1] += 0 if whole[at] and self.tag[at] in ("h1", "h2") else linked
+                size[2] += self.tag[at] in PROSE or len(text) >= 80
+        taken = set()
+        for at, (size, linked, prose) in sizes.items():
+            if 2 * linked <= size if whole[at if around[at] else self.parent[at]] else prose and 5 * linked <= size:
+                taken.add(at)
+        return [i or b in taken for i, b in zip(inside, branch, strict=True)]
+
     def main_text(self, path: str | None) -> str:
         """Text of the containers on ``path``, or on the page's own best path if it has none."""
         if path is None or path not in self.path:
             path = self.best()[0]
-        inside = self.inherited([p == path for p in self.path])
+        inside = self.with_parts([p == path for p in self.path])
         return "\n".join(text for at, text, _ in self.blocks if inside[at] and not self.outside[at])
 
 

@@ -118,6 +118,23 @@ def test_page_text_inside_a_wrapper(around, title):
     assert html_text.Page(comments).main_text(None) == "Title\nA short story."
 
 
+def test_page_text_keeps_all_parts(spark):
+    long, short = ("<p>" + "The story goes on for a while. " * n + "</p>" for n in (30, 3))
+    row = "<tr><td>A cell of the table with numbers</td></tr>"
+    links = "<div class=more>" + "<p><a href=/x>Another story of the day</a></p>" * 5 + "</div>"
+    bodies = [f"<article><h1>Title</h1><div class=entry-content>{long}</div>{links}</article>",
+              f"<h1>Title</h1><div class=text><div>{long}</div></div>{links}",
+              f"<article><h1><a href=/here>Title</a></h1><section class=a>{long}</section><section class=b>{short}<p>Last words</p></section></article>",
+              f"<article><h1>Title</h1>{short}<table>{row * 60}</table><p>Last words</p></article>"]
+    pages = spark.createDataFrame([(i, f"http://h{i}.example/{k}", f"<body><nav>Menu</nav>{b}<footer>End</footer>") for i, b in enumerate(bodies) for k in range(2)],
+                                  "page_id long, url string, html string")
+    for r in html_text.extract(pages).collect():
+        lines = r.text.split("\n")
+        assert lines[0] == "Title" and (lines[-1] == "Last words") == (r.page_id > 1)
+        assert sum("The story" in x for x in lines) == (2 if r.page_id == 2 else 1)
+        assert not {"Menu", "End", "Another story of the day"} & set(lines)
+
+
 def test_personal_data_checked_spans(spark):
     """All addresses and numbers are made up for the test."""
     texts = ["write to a.b@c.example.org or x@y", "1.2.3.4 256.1.1.1 007.1.1.255", "4111 1111 1111 1111, 4111111111111112", "+1 (555) 010-4567 +12",
