@@ -4,7 +4,9 @@ Fixed patterns with their own checks find e-mail addresses, IP addresses, card
 numbers and phone numbers. Beside them, high-recall generators propose further
 spans, which may overlap. Boosted trees judge each proposal by its format and
 its context; they learn from proposals that meet a checked span and those that
-don't, on a bounded sample of documents. A threshold for each kind, set where
+fail a check (a wrong check digit, an impossible address, a date, a part of a
+longer code), on a bounded sample of documents. All others, such as phone
+numbers without a country code, are left for the trees to judge. A threshold for each kind, set where
 the trees are right often enough on documents that they did not see, selects
 the spans to add. Checked spans always stay.
 """
@@ -42,7 +44,10 @@ PROPOSALS = {
 }
 PROPOSAL_SIGN = r"[0-9](?:[().\x20/-]{0,3}[0-9]){6}|@|\(at\)|\[at\]"
 CUES = r"(?i)(?:phone|tel|call|fax|mobil|card|visa|konto|cuenta|carte|mail|contact|addr|server|host|\bip\b)"
-FEATURES = ("digits", "length", "dots", "hyphens", "spaces", "brackets", "longest", "letters", "cue", "letter_before", "letter_after", "spelled")
+FEATURES = ("digits", "length", "dots", "hyphens", "spaces", "brackets", "longest", "letters", "cue", "letter_before", "letter_after", "spelled", "proven")
+DAY, MONTH, YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
+#: Dates, also with a time or a second date after them.
+DATES = rf"^(?:{YEAR}([./\x20-]?){MONTH}\1{DAY}|{DAY}([./\x20-]){MONTH}\2{YEAR})(?![0-9]$)"
 
 
 def hits(text: Column, pattern: str) -> Column:
@@ -91,21 +96,26 @@ def add_checked(df: DataFrame, text: str = "text", spans: str = "checked") -> Da
 
 
 def add_proposals(df: DataFrame, text: str, checked: str, proposals: str) -> DataFrame:
-    """Add the array ``proposals``: ``kind, start, end``, the FEATURES, and ``met`` (it overlaps a checked span)."""
+    """Add the array ``proposals``: ``kind, start, end``, the FEATURES, ``met`` (it overlaps a checked span) and ``fails`` (it fails a check)."""
     count = lambda hit, chars: F.length(hit) - F.length(F.regexp_replace(hit, chars, ""))
 
     def judge(s: Column, name: str) -> Column:
         hit, before = s["hit"], F.substring(F.col(text), F.greatest(s["start"] - 19, F.lit(1)), F.least(s["start"], F.lit(20)))
         digits, dots = count(hit, "[0-9]"), count(hit, r"\.")
         kind = F.lit("email") if name == "spelled" else F.when(digits >= 13, "card").when((dots == 3) & (digits <= 12), "ip").otherwise("phone")
+        number = F.regexp_replace(hit, "[^0-9]", "")
+        proven = F.when((kind == "card") & (digits <= 19), luhn(number)).when(kind == "ip", hit.rlike(OCTETS)).otherwise(F.lit(False))
+        in_code = before.rlike("[A-Za-z_]$") | F.substring(F.col(text), s["end"] + 1, F.lit(1)).rlike("[A-Za-z_]")
+        fails = F.lit(False) if name == "spelled" else in_code | hit.rlike(DATES) | F.when(kind == "phone", digits < 8).when(
+            kind == "card", (digits > 15) & ~proven).otherwise(~proven)
         values = {
             "digits": digits, "length": F.length(hit), "dots": dots, "hyphens": count(hit, "-"), "spaces": count(hit, r"\x20"),
             "brackets": count(hit, "[()]"), "longest": F.array_max(F.transform(F.split(hit, "[^0-9]+"), lambda g: F.length(g))),
             "letters": count(hit, "[A-Za-z]"), "cue": before.rlike(CUES), "letter_before": before.rlike("[A-Za-z]$"),
-            "letter_after": F.substring(F.col(text), s["end"] + 1, F.lit(1)).rlike("[A-Za-z]"), "spelled": F.lit(name == "spelled"),
+            "letter_after": F.substring(F.col(text), s["end"] + 1, F.lit(1)).rlike("[A-Za-z]"), "spelled": F.lit(name == "spelled"), "proven": proven,
         }
         met = F.exists(F.col(checked), lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
-        return F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), met.alias("met"),
+        return F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), met.alias("met"), fails.alias("fails"),
                         *[F.coalesce(values[f].cast("double"), F.lit(0.0)).alias(f) for f in FEATURES])
 
     judged = lambda name: F.transform(hits(F.col(text), PROPOSALS[name]), lambda s: judge(s, name))
@@ -160,14 +170,15 @@ def fit(df: DataFrame, text: str = "text", sample: int = 20_000, precision: floa
     """Fit trees on about ``sample`` documents at most, chosen by a hash of their text.
 
     A third of them sets the thresholds: for each kind the least probability
-    from which on a proposal met a checked span in ``precision`` of the cases.
+    from which on ``precision`` of the proposals that meet a checked span or fail
+    a check are of the first sort.
     Without examples of both outcomes nothing is ever added.
     """
     share = min(1.0, sample / max(1, df.count()))
     chosen = df.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20))).select(text)
     rows = add_proposals(add_checked(chosen, text, "checked"), text, "checked", "proposals").select(
         F.explode("proposals").alias("p"), (F.pmod(F.xxhash64(text, F.lit(1)), F.lit(3)) == 0).alias("held")).select("held", "p.*")
-    rows = keep(rows.withColumn("label", F.col("met").cast("double")).coalesce(2))
+    rows = keep(rows.where("met OR fails").withColumn("label", F.col("met").cast("double")).coalesce(2))
     if rows.where(~F.col("held")).select("label").distinct().count() < 2:
         return Judge([], {})
     shaped = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
@@ -197,7 +208,7 @@ def find(df: DataFrame, judge: Judge, text: str = "text") -> DataFrame:
     place = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind)
     if judge.thresholds:
         df = add_proposals(df, text, "checked", "__proposals")
-        new = F.filter(F.col("__proposals"), lambda p: ~p["met"] & judge.selects(p))
+        new = F.filter(F.col("__proposals"), lambda p: ~p["met"] & ~p["fails"] & judge.selects(p))
         df = df.withColumn("__new", F.array_sort(F.transform(new, lambda p: F.struct(p["start"].alias("start"), (-p["end"]).alias("back"), p["kind"].alias("kind")))))
         empty = F.array().cast("array<struct<kind:string,start:int,end:int>>")
         apart = F.aggregate("__new", empty, lambda found, p: F.when(

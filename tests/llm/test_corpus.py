@@ -144,6 +144,19 @@ def test_personal_data_checked_spans(spark):
     assert got[5:] == [[], [("email", 0, 20_005)], [], []]
 
 
+def test_personal_data_finds_numbers_without_country_code(spark):
+    """All numbers are made up for the test."""
+    random.seed(8)
+    digits = lambda n: "".join(random.choices("0123456789", k=n))
+    phone = lambda: f"({random.randint(200, 999)}) {digits(3)}-{digits(4)}"
+    kinds = [lambda: f"please call +1 {phone()} today", lambda: f"please call {phone()} today", lambda: f"it began on 20{random.randint(10, 29)}-0{random.randint(1, 9)}-1{digits(1)} and went on",
+             lambda: f"the commit a{digits(9)}f went in", lambda: f"it took {digits(3)} {digits(4)} steps"]
+    docs = rows(spark, [kinds[i % 5]() for i in range(1500)])
+    got = [(r.doc_id % 5, [s.kind for s in r.spans]) for r in personal_data.find(docs, personal_data.fit(docs)).select("doc_id", "spans").collect()]
+    assert sum(found == ["phone"] for i, found in got if i == 1) >= 285  # of 300
+    assert all(found == (["phone"] if i == 0 else []) for i, found in got if i != 1)
+
+
 def test_toxicity_chain_on_held_out_rows(spark):
     """Made-up insults mark half of the made-up texts."""
     random.seed(2)
