@@ -18,7 +18,6 @@ import re
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -169,21 +168,24 @@ def read_trees(description: str) -> list[tuple[float, object]]:
 def fit(df: DataFrame, text: str = "text", sample: int = 20_000, precision: float = 0.95) -> Judge:
     """Fit trees on about ``sample`` documents at most, chosen by a hash of their text.
 
-    A third of them sets the thresholds: for each kind the least probability
+    All other documents set the thresholds: for each kind the least probability
     from which on ``precision`` of the proposals that meet a checked span or fail
-    a check are of the first sort.
-    Without examples of both outcomes nothing is ever added.
+    a check are of the first sort. Without examples of both outcomes nothing is
+    ever added.
     """
-    share = min(1.0, sample / max(1, df.count()))
-    chosen = df.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20))).select(text)
-    rows = add_proposals(add_checked(chosen, text, "checked"), text, "checked", "proposals").select(
-        F.explode("proposals").alias("p"), (F.pmod(F.xxhash64(text, F.lit(1)), F.lit(3)) == 0).alias("held")).select("held", "p.*")
-    rows = keep(rows.where("met OR fails").withColumn("label", F.col("met").cast("double")).coalesce(2))
-    if rows.where(~F.col("held")).select("label").distinct().count() < 2:
+    share = min(2 / 3, sample / max(1, df.count()))  # a third at least is left for the thresholds
+    fitted = F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20))
+
+    def labelled(docs: DataFrame) -> DataFrame:
+        found = add_proposals(add_checked(docs.select(text), text, "checked"), text, "checked", "proposals")
+        return found.select(F.explode("proposals").alias("p")).where("p.met OR p.fails").withColumn("label", F.col("p.met").cast("double"))
+
+    rows = keep(labelled(df.where(fitted)).select("p.*", "label").coalesce(2))
+    if rows.select("label").distinct().count() < 2:
         return Judge([], {})
     shaped = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(shaped.where(~F.col("held")))
-    judged = model.transform(shaped.where("held")).select("kind", "label", F.floor(vector_to_array("probability")[1] * 50).alias("step"))
+    trees = read_trees(GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(shaped).toDebugString)
+    judged = labelled(df.where(~fitted)).select("p.kind", "label", F.floor(Judge(trees, {}).probability(F.col("p")) * 50).alias("step"))
     right: dict[str, list[tuple[int, float, int]]] = {}
     for kind, step, met, n in judged.groupBy("kind", "step").agg(F.sum("label"), F.count("*")).collect():
         right.setdefault(kind, []).append((step, met, n))
@@ -194,7 +196,7 @@ def fit(df: DataFrame, text: str = "text", sample: int = 20_000, precision: floa
             met, n = met + some, n + all_
             if n >= 10 and met >= precision * n:
                 thresholds[kind] = step / 50
-    return Judge(read_trees(model.toDebugString), thresholds)
+    return Judge(trees, thresholds)
 
 
 def find(df: DataFrame, judge: Judge, text: str = "text") -> DataFrame:

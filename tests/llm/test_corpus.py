@@ -157,6 +157,12 @@ def test_personal_data_finds_numbers_without_country_code(spark):
     assert all(found == (["phone"] if i == 0 else []) for i, found in got if i != 1)
 
 
+def test_personal_data_sets_thresholds_for_rare_kinds(spark):
+    """All numbers are made up for the test; the sample holds too few cards for a threshold."""
+    texts = ["card 4111 1111 1111 1111 was used" + " again" * i if i % 50 == 0 else f"call +1 555 {i:07} today" if i % 2 else f"the commit a{i:09}f went in" for i in range(3000)]
+    assert set(personal_data.fit(rows(spark, texts), sample=300).thresholds) == {"card", "phone"}
+
+
 def test_toxicity_chain_on_held_out_rows(spark):
     """Made-up insults mark half of the made-up texts."""
     random.seed(2)
