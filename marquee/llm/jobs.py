@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, context_tree, exact_search, html_text, jaccard_join, mixing, personal_data, secret_scan, toxicity
+from marquee.llm import (
+    bpe, context_tree, exact_search, html_text, jaccard_join, line_dedup, mixing, periodic_runs, personal_data, secret_scan, toxicity, whitening,
+)
 from marquee.llm.stages import keep
 
 
@@ -97,3 +99,28 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("checked", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(span_text(F.col("checked")), 256).alias("base_sha256"),
                         span_text(F.col("spans")).alias("spans"))
+
+
+def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that at least ten documents share: line counts and a digest of the rest."""
+    cleaned = line_dedup.drop_shared_lines(table(spark, data_dir, "documents", "doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself: number and digest of its runs, the longest one, a digest of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Every usable vector's place on the ``k`` leading components, in whole steps of 1/256."""
+    rows = table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    usable = rows.where(exact_search.usable(F.col("embedding")))
+    whole = usable.select("vec_id", exact_search.whole_components(F.col("embedding"), 256).alias("vector"))
+    return whitening.whiten(whole, k).withColumn("deviation", F.col("deviation").cast("long"))
