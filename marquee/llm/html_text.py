@@ -31,19 +31,22 @@ PROSE = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote li dd td".split())
 #: Elements whose text is never part of the article.
 OUTSIDE = frozenset("aside button dialog footer form header menu nav".split())
 #: Elements whose content is not text at all.
-RAW = "script|style|noscript|template|textarea|select|svg|iframe|object|head|title"
-#: Words in a class, id or role that mark what surrounds an article.
+RAW = "script|style|noscript|template|textarea|select|svg|iframe|object|title"
+#: Words in a class, id or role that mark what surrounds an article. Everyday words, as in share-price or
+#: social-policy, do so only at the end of a name or before a word for a part of a page.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|disclaimer|footer|footnav|gdpr|"
-    r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|"
-    r"responses|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-]|\d)", re.I)
+    r"(?:^|[\s_-])(?:(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|disclaimer|footer|footnav|gdpr|"
+    r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|pagination|popup|replies|sharing|sidebar|signup|sponsor\w*|subscribe|toolbar|"
+    r"widgets?)(?=$|[\s_-]|\d)|(?:notices?|promo\w*|related|reply|responses|share|social)(?=$|\s|\d|[_-](?:area|articles?|bar|blocks?|box|buttons?|"
+    r"container|content|form|icons?|inner|items?|links?|list|media|news|panel|posts?|section|share|stories|tools|wrap|wrapper)(?:$|[\s_-]|\d)))", re.I)
 #: Class names that tell of such a part, but stand at the elements around it: has-sidebar, comments-open.
 STATE = re.compile(r"(?:^|[_-])(?:has|no|with|without|hide|show)[_-]|[_-](?:open|closed|enabled|disabled)$", re.I)
 #: What an opening tag closes if it is still open, and the elements that protect it.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 PIECE = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)|"""
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^<>"'/]++|/(?!>)|"[^"]*+"|'[^']*+')*+/>|"""
+    rf"""<({RAW})\b(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)|"""
     r"""<(/?)([a-zA-Z][\w:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.I | re.S)
 NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -55,7 +58,7 @@ class Page:
         self.parent, self.tag, self.path, self.marked = [-1], [""], [""], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.text: list[str] = []
-        self.linked, self.in_link, self.here = 0, False, 0
+        self.linked, self.in_link, self.link_at, self.here = 0, False, 0, 0
         at = 0
         for m in PIECE.finditer(html):
             if m.start() > at:
@@ -77,11 +80,11 @@ class Page:
         text = " ".join(unescape("".join(self.text)).split())
         if text:
             self.blocks.append((self.here, text, min(self.linked, len(text))))
-        self.text, self.linked, self.in_link = [], 0, False
+        self.text, self.linked = [], 0
 
     def meet(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "a":
-            self.in_link = not closing
+            self.in_link, self.link_at = not closing, self.here
         elif tag == "br":
             self.text.append(" ")
         elif tag in BLOCKS:
@@ -115,6 +118,8 @@ class Page:
             at = self.parent[at]
         if at > 0:
             self.here = self.parent[at]
+            if self.here < self.link_at:  # a link ends with the element that it began in
+                self.in_link = False
 
     def inherited(self, flags: list[bool]) -> list[bool]:
         """For each element whether it or one around it has the flag."""
@@ -174,7 +179,7 @@ class Page:
 
         Such parts branch off from the elements around the chosen ones. Within
         an article element all belong to it that are not mostly links, where
-        its headings never count as links; elsewhere those that have headings,
+        its title never counts as a link; elsewhere those that have headings,
         paragraphs or long texts, and few links.
         """
         inside, whole = self.inherited(chosen), self.inherited([t == "article" for t in self.tag])
@@ -187,12 +192,13 @@ class Page:
         branch = [0]
         for at in range(1, len(chosen)):
             branch.append(at if around[at] or around[self.parent[at]] else branch[self.parent[at]])
+        title = next((at for at, _, _ in self.blocks if whole[at] and self.tag[at] in ("h1", "h2")), 0)
         sizes: dict[int, list[int]] = {}
         for at, text, linked in self.blocks:
             if not inside[at] and not self.outside[at]:
                 size = sizes.setdefault(branch[at], [0, 0, 0])
                 size[0] += len(text)
-                size[1] += 0 if whole[at] and self.tag[at] in ("h1", "h2") else linked
+                size[1] += 0 if at == title else linked
                 size[2] += self.tag[at] in PROSE or len(text) >= 80
         taken = set()
         for at, (size, linked, prose) in sizes.items():
@@ -236,7 +242,8 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", text: str =
     """Replace ``html`` by the page's main ``text``: blocks in page order, one line each.
 
     White space inside a block becomes one space and character references are
-    decoded. Null and empty pages give ''. Pages without a host use their own
+    decoded. Header elements are left out, also an article's own. Null and
+    empty pages give ''. Pages without a host use their own
     best container. Other columns stay; one named like the result is replaced.
     """
     kept = [c for c in pages.columns if c not in (html, text)]

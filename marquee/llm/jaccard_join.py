@@ -25,10 +25,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.stages import keep
 from marquee.llm.word_hash import distinct, joined, mixed, pack, run_hashes, unpack, word_hashes
 from marquee.operators.components import components
+from marquee.schemas import struct
 
 #: Largest set for which subsets are considered at all.
 MOST_LIGHT = 12
@@ -119,10 +121,13 @@ def with_rare_members(docs: DataFrame, width: int, percent: int, block_bytes: in
             "members": pa.array([r["members"] for r in rows], pa.binary()), "scanned": pa.array([r["scanned"] for r in rows], pa.int64()),
             **{c: pa.array([r[c] for r in rows], pa.list_(pa.int64())) for c in ("lists", "subsets")}})
 
+    number = T.LongType()
+    shape = struct(("doc_id", docs.schema["doc_id"].dataType), ("n", number), ("class", number), ("members", T.BinaryType()),
+                   ("scanned", number), ("lists", T.ArrayType(number)), ("subsets", T.ArrayType(number)))
     asked = docs.groupBy("block").applyInArrow(ask, "part int, block long, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(answer, "block long, part int, levels binary")
     return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        choose, "doc_id long, n long, class long, members binary, scanned long, lists array<long>, subsets array<long>")
+        choose, shape)
 
 
 def light_boundary(found: DataFrame) -> int:
@@ -225,10 +230,13 @@ def join(docs: DataFrame, width: int = 5, percent: int = 80, block_docs: int = 4
 
 
 def keep_one(docs: DataFrame, **options) -> DataFrame:
-    """The document of the least id of every group of linked ones; of repeated ids one row.
+    """One row of every group of linked ones: that of the least ``doc_id`` (null last), then of any text.
 
-    Documents that link with nothing, rows without an id among them, all stay.
+    Rows are told apart by id and text, so an id that stands at several texts
+    costs none of them. Rows that link with nothing all stay; rows alike in id
+    and text become one.
     """
-    spare = join(docs, **options).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    rest = docs.join(spare, "doc_id", "left_anti")
-    return rest.where(F.col("doc_id").isNotNull()).drop_duplicates(["doc_id"]).unionByName(rest.where(F.col("doc_id").isNull()))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+    spare = join(docs.select(row.alias("doc_id"), "text"), **options).where(F.col("component_id") != F.col("doc_id"))
+    rest = docs.withColumn("__row", row).join(spare.select(F.col("doc_id").alias("__row")), "__row", "left_anti")
+    return rest.drop_duplicates(["__row"]).drop("__row")

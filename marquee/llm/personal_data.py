@@ -180,7 +180,7 @@ def fit(df: DataFrame, text: str = "text", sample: int = 20_000, precision: floa
         found = add_proposals(add_checked(docs.select(text), text, "checked"), text, "checked", "proposals")
         return found.select(F.explode("proposals").alias("p")).where("p.met OR p.fails").withColumn("label", F.col("p.met").cast("double"))
 
-    rows = keep(labelled(df.where(fitted)).select("p.*", "label").coalesce(2))
+    rows = keep(labelled(df.where(fitted)).select("p.*", "label")).coalesce(2)  # a small table by now
     if rows.select("label").distinct().count() < 2:
         return Judge([], {})
     shaped = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)

@@ -43,6 +43,8 @@ PRINTED = re.compile(rb"[\t\n\r\x20-\x7e]{%d}" % SHORTEST)
 PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 #: Unpacked data is read in pieces of this many bytes, each with the end of the one before.
 PIECE, OVERLAP = 1 << 22, 1 << 12
+#: What may be the beginning of an encoded run or an escape at the end of a piece, read backwards.
+UNFINISHED = re.compile(rb"(?:[A-Za-z0-9+/_=%\\{}-]++|[\r\n][\t\x20]*+|[\t\x20]++(?=[\r\n]|[rn]\\))*+")
 SPAN = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
     T.StructField("end", T.LongType()), T.StructField("layer", T.LongType()),
@@ -92,7 +94,11 @@ def unescaped(text: str, origin: Origin) -> tuple[str, Origin] | None:
 
 
 def unpacked(data: bytes) -> Iterator[tuple[bytes, int]]:
-    """Pieces of the compressed data that ``data`` begins with, and how much of ``data`` it takes (all, until its end is met)."""
+    """Pieces of the compressed data that ``data`` begins with, and how much of ``data`` it takes (all, until its end is met).
+
+    A piece never ends inside an encoded run: such a run goes to the next
+    piece as a whole, so only runs are held at more than a piece's length.
+    """
     if data[:1] == b"\x1f":
         reader = zlib.decompressobj(31)
     elif data[:1] == b"\x78":
@@ -101,18 +107,24 @@ def unpacked(data: bytes) -> Iterator[tuple[bytes, int]]:
         reader = bz2.BZ2Decompressor()
     else:
         reader = lzma.LZMADecompressor()
-    rest, tail = data, b""
+    rest, held, told = data, bytearray(), 0  # of what is held, ``told`` bytes have been in a piece before
     try:
         while True:
             piece = reader.decompress(rest, PIECE)
-            if piece:
-                yield tail + piece, len(data) - len(reader.unused_data)
-                tail = (tail + piece)[-OVERLAP:]
+            held += piece
+            whole = len(held) - UNFINISHED.match(piece[::-1]).end()
+            if whole > len(held) - len(piece):
+                yield bytes(held[:whole]), len(data) - len(reader.unused_data)
+                cut = max(0, whole - OVERLAP)
+                del held[:cut]
+                told = whole - cut
             rest = getattr(reader, "unconsumed_tail", b"")
             if reader.eof or (not piece and not rest):
-                return
+                break
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return
+        pass
+    if len(held) > told:
+        yield bytes(held), len(data) - len(reader.unused_data)
 
 
 def encoded_runs(text: str) -> Iterator[tuple[str, np.ndarray, int]]:

@@ -135,6 +135,21 @@ def test_page_text_keeps_all_parts(spark):
         assert not {"Menu", "End", "Another story of the day"} & set(lines)
 
 
+STORY = "<p>" + "The story goes on for a while. " * 9 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>No</title><meta charset=utf-8><script>'<p>no'</script><body><h1>Title</h1>{STORY}",
+    f"<head><title>No</title><link rel=x><h1>Title</h1>{STORY}",
+    f"<body><h1>Title</h1><svg viewBox='0 0 1 1' href=/a/b />{STORY}<svg><text>no</text></svg>",
+    f"<body><article><h1>Title</h1><div class=share-price>{STORY}</div></article><div class=share-buttons><p>no</p></div>",
+    f"<body><article><h1>Title</h1><div class=text>{STORY}</div><div class=more><a href=/x><h3>no</h3></a><a href=/y><h3>no</h3></a></div></article>",
+    f"<body><article><h1>Title</h1><p><a href=/never-closed></p>{STORY}</article>",
+])
+def test_page_text_of_loosely_written_pages(page):
+    assert html_text.Page(page).main_text(None).split("\n") == ["Title", "The story goes on for a while. " * 8 + "The story goes on for a while."]
+
+
 def test_personal_data_checked_spans(spark):
     """All addresses and numbers are made up for the test."""
     texts = ["write to a.b@c.example.org or x@y", "1.2.3.4 256.1.1.1 007.1.1.255", "4111 1111 1111 1111, 4111111111111112", "+1 (555) 010-4567 +12",
@@ -217,6 +232,29 @@ def test_secrets_in_wrapped_and_joined_base64():
     assert len(secret_scan.find_secrets(f"{short} and {short}")) == 2
 
 
+def test_secrets_at_the_end_of_an_unpacked_piece(monkeypatch):
+    """The credential is made up for the test; its compressed and encoded form lies on every side of the boundary."""
+    monkeypatch.setattr(secret_scan, "PIECE", 20_000)
+    random.seed(3)
+    noise = "".join(random.choices("abcdefgh .,", k=30_000))
+    settings = "".join(f"key{i} = {random.random()}\n" for i in range(500)) + 'password = "hunter2hunter2"'
+    inner = base64.b64encode(gzip.compress(settings.encode())).decode()
+    wrapped = "\n  ".join(inner[i:i + 76] for i in range(0, len(inner), 76))
+    assert len(inner) > secret_scan.OVERLAP
+    for code in (inner, wrapped):
+        for before in range(20_000 - len(code) - 100, 20_100, 2_500):
+            text = base64.b64encode(gzip.compress(f"{noise[:before]}. {code} .{noise}".encode())).decode()
+            assert [s["kind"] for s in secret_scan.find_secrets(text)] == ["assign"], before
+
+
+def test_unlike_texts_with_one_id_all_stay(spark):
+    texts = ["one river runs down to the sea", "two hills stand behind the old town", "one river runs down to the sea", None, "", "a quite different text of seven words"]
+    ids = [4, 4, 7, 4, None, None]
+    docs = spark.createDataFrame([*zip(ids, texts), (4, texts[0]), (None, texts[1])], "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in jaccard_join.keep_one(docs).collect())
+    assert kept == Counter([(4, texts[0]), (4, texts[1]), (4, None), (None, ""), (None, texts[5])])
+
+
 def test_jaccard_join_equals_brute_force(spark):
     random.seed(6)
     base = [random.choices([f"w{i}" for i in range(500)], k=n) for n in (6, 8, 9, 12, 60, 200) for _ in range(4)]
