@@ -1,7 +1,7 @@
 """Column expressions shared by every job. All run JVM-side inside codegen."""
 
 from marquee.functions.dates import parse_sheet_date, require_sheet_date, sheet_date_is_iso
-from marquee.functions.naming import report_file_name, report_subject
+from marquee.functions.naming import report_file_name, report_subject, stored_title
 from marquee.functions.numbers import (
     percent_4,
     ratio,
@@ -27,6 +27,7 @@ __all__ = [
     "round_half_even",
     "sheet_date_is_iso",
     "show_hour",
+    "stored_title",
     "strip_white_space",
     "text_to_double",
     "text_to_long",

@@ -64,19 +64,23 @@ def development_factors(triangle: DataFrame, final: DataFrame) -> DataFrame:
     )
 
 
-def forecast_final_box_office(triangle: DataFrame, factors: DataFrame) -> DataFrame:
-    """Forecast from each cell's latest pre-sale snapshot times its days-ahead factor.
+def with_factor(cells: DataFrame, factors: DataFrame) -> DataFrame:
+    """Cells with the ``factor`` of their days ahead.
 
     A horizon without a factor of its own takes that of the longest fitted
     horizon: its snapshot is at least as early as any that was fitted.
     """
     longest = factors.agg(F.max_by("factor", "days_ahead")).scalar()
+    return cells.join(factors.select("days_ahead", "factor"), "days_ahead", "left").withColumn("factor", F.coalesce("factor", longest))
+
+
+def forecast_final_box_office(triangle: DataFrame, factors: DataFrame) -> DataFrame:
+    """Forecast from each cell's latest pre-sale snapshot times its days-ahead factor."""
     latest = triangle.groupBy("pos_cinema_name", "film_name", "business_day").agg(
         F.min_by(F.struct("export_date", "days_ahead", "bo"), "days_ahead").alias("s")
     ).select("pos_cinema_name", "film_name", "business_day", "s.export_date", "s.days_ahead",
              F.col("s.bo").alias("presale_bo"))
-    known = latest.join(factors.select("days_ahead", "factor"), "days_ahead", "left")
-    return known.withColumn("factor", F.coalesce("factor", longest)).withColumn(
+    return with_factor(latest, factors).withColumn(
         "forecast_bo", F.col("presale_bo") * F.col("factor")
     ).select("pos_cinema_name", "film_name", "business_day", "export_date", "days_ahead",
              "presale_bo", "factor", "forecast_bo")
@@ -140,9 +144,9 @@ def backtest(triangle: DataFrame, final: DataFrame, cutoff: Column) -> DataFrame
     """
     train_final = final.where(F.col("business_day") < cutoff)
     factors = development_factors(triangle.where(F.col("business_day") < cutoff), train_final)
-    held = triangle.join(
+    held = with_factor(triangle.join(
         final.where(F.col("business_day") >= cutoff), ["pos_cinema_name", "film_name", "business_day"]
-    ).join(factors.select("days_ahead", "factor"), "days_ahead")
+    ), factors)
     model_err = F.abs(F.col("bo") * F.col("factor") - F.col("final_bo"))
     naive_err = F.abs(F.col("bo") - F.col("final_bo"))
     return held.groupBy("days_ahead").agg(

@@ -49,13 +49,16 @@ def select_export(exports: DataFrame, as_of: dt.date | str) -> DataFrame:
     return exports.where(F.col("export_date") == F.lit(as_of).cast("date"))
 
 
-def typed_exports(exports: DataFrame) -> DataFrame:
-    """Typed export rows: wall-clock show time, business day, exact money, validity."""
+def typed_exports(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed export rows: wall-clock show time, business day, exact money, validity.
+
+    ``keep`` names extra columns to carry along.
+    """
     e = with_show_time(exports)
     return e.select(
         "session_id", "export_date", "pos_cinema_name", "hall_name", "film_name", "status",
         "is_latest", "show_ts", "business_day", F.col("bo").cast(MONEY).alias("bo"), "people",
-        "seats", "occupancy", "updated_at", F.col("show_ts").isNotNull().alias("valid"),
+        "seats", "occupancy", "updated_at", F.col("show_ts").isNotNull().alias("valid"), *keep,
     )
 
 

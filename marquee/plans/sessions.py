@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions import clean_title
 from marquee.operators import audits, screenings, sessions as ss
 from marquee.operators.state import latest_state, merge_state
 from marquee.plans.defaults import DEFAULT_AS_OF
-from pyspark.sql import types as T
-
+from marquee.plans.deliveries import load_files, rows_of_files, table_files
 from marquee.schemas import SESSION_EXPORTS, TYPED_EXPORTS
-from marquee.sinks.tables import AppendTable, VersionedTable, commit_once
+from marquee.sinks.tables import AppendTable, VersionedTable
 from marquee.sources import read_table
 from marquee.storage import store_location
 
@@ -73,22 +75,20 @@ def cinema_day_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_session_exports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Typed exports stored partitioned by export date, unreadable times quarantined.
 
-    The typed table and the quarantine side table are each written once for
-    the input files as they are, by path, size and time of change. A rerun
-    reads the committed tables; new or changed files lead to a fresh load,
-    kept beside the earlier ones in a folder of its own.
+    Each file of the input is typed and stored once; a later delivery reads
+    and writes its own rows only. A changed file takes the place of its
+    earlier rows, and rows of files that have been removed stay.
     """
     raw = _exports(spark, data_dir)
-    state = raw.select(_file_key().alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
-    root = store_location(spark, "load_session_exports", data_dir, location)
-    commit_once(
-        spark, f"{root}/quarantine/files-{state}",
-        lambda: ss.with_show_time(raw).where(F.col("show_ts").isNull()).select(*SESSION_EXPORTS.fieldNames()),
-        SESSION_EXPORTS, ["export_date"],
-    )
-    return commit_once(
-        spark, f"{root}/typed/files-{state}", lambda: ss.typed_exports(raw), TYPED_EXPORTS, ["export_date"]
-    )
+
+    def load(paths: Sequence[str]) -> dict[str, DataFrame]:
+        rows = rows_of_files(raw, paths)
+        unreadable = ss.with_show_time(rows).where(F.col("show_ts").isNull())
+        return {"typed": ss.typed_exports(rows, keep=["file"]), "quarantine": unreadable.select(*SESSION_EXPORTS.fieldNames(), "file")}
+
+    return load_files(
+        spark, store_location(spark, "load_session_exports", data_dir, location), table_files(spark, data_dir, "session_exports"),
+        {"typed": TYPED_EXPORTS, "quarantine": SESSION_EXPORTS}, load, partition_by=["export_date"], keep_removed=True)["typed"]
 
 
 def current_session_state(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -112,8 +112,6 @@ def current_session_state(spark: SparkSession, data_dir: str, location: str | No
     return state.read()
 
 
-
-
 def late_session_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return screenings.late_session_corrections(_exports(spark, data_dir))
 

@@ -58,9 +58,10 @@ factors AS (
   GROUP BY t.days_ahead HAVING sum(t.bo) > 0
 ),
 held AS (
-  SELECT t.days_ahead, t.bo, f.final_bo, k.factor
+  SELECT t.days_ahead, t.bo, f.final_bo,
+    coalesce(k.factor, (SELECT max_by(factor, days_ahead) FROM factors)) AS factor
   FROM triangle t JOIN final f USING (pos_cinema_name, film_name, business_day)
-  JOIN factors k USING (days_ahead)
+  LEFT JOIN factors k USING (days_ahead)
   WHERE t.business_day >= (SELECT cutoff FROM cut)
 )
 SELECT days_ahead, count(*) AS cells, any_value(factor) AS factor,

@@ -54,7 +54,8 @@ class AppendTable:
     """An append-only table: each append is one committed batch folder.
 
     Appends are recorded by batch name, so re-running an append with the same
-    ``batch`` name after a crash writes it at most once.
+    ``batch`` name after a crash writes it at most once. Columns can't be
+    called ``batch`` or ``attempt``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType,
@@ -81,7 +82,7 @@ class AppendTable:
         name = batch or uuid.uuid4().hex
         if self.has_batch(name):
             return False
-        target = f"{self.folder}/batch={name}/data-{uuid.uuid4().hex}"
+        target = f"{self.folder}/batch={name}/attempt={uuid.uuid4().hex}"
         writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -97,10 +98,8 @@ class AppendTable:
             paths.append(f"{self.folder}/{b}/{data}")
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        if not self.partition_by:  # one scan, however many batches there are
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        frames = [read_parquet(self.spark, p, self.schema).select(*self.schema.fieldNames()) for p in paths]
-        return functools.reduce(DataFrame.unionByName, frames)
+        # One scan, however many batches there are: batch and attempt are partitions of one table.
+        return self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*paths).select(*self.schema.fieldNames())
 
 
 def null_safe_anti_join(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:

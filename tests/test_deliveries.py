@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 import pytest
 
 from marquee.operators import rivals as rv
 from marquee.operators.components import components
 from marquee.plans import history, rivals, sessions
+from marquee.sinks.tables import AppendTable
 from marquee.sources import read_table
 from tests.compare import rows_of_spark
 
@@ -20,38 +23,80 @@ def same(a, b):
     assert left == right
 
 
+SPLIT = ("session_exports", "rival_film_sheet", "rival_total_sheet")
+
+
 @pytest.fixture
 def arriving(spark, sf001, scratch_dir):
-    """A data folder whose exports and film sheet first hold half of their rows; call it to deliver the rest."""
+    """A data folder whose exports and sheets first hold half of their rows; call it to deliver the rest."""
     folder = f"{scratch_dir}/data"
-    shutil.copytree(sf001, folder, copy_function=shutil.copyfile, ignore=shutil.ignore_patterns("session_exports.parquet", "rival_film_sheet.parquet"))
+    os.makedirs(folder)  # not copied as a whole, which would take over a read-only mode
     halves = {}
-    for name in ("session_exports", "rival_film_sheet"):
-        rows = read_table(spark, sf001, name)
-        part = F.pmod(F.xxhash64(*rows.columns), F.lit(2))
-        halves[name] = [rows.where(part == i) for i in (0, 1)]
-        halves[name][0].write.parquet(f"{folder}/{name}.parquet")
+    for entry in os.listdir(sf001):
+        name = entry.removesuffix(".parquet")
+        if name in SPLIT:
+            rows = read_table(spark, sf001, name)
+            part = F.pmod(F.xxhash64(*rows.columns), F.lit(2))
+            halves[name] = [rows.where(part == i) for i in (0, 1)]
+            halves[name][0].write.parquet(f"{folder}/{entry}")
+        elif os.path.isfile(f"{sf001}/{entry}"):
+            shutil.copyfile(f"{sf001}/{entry}", f"{folder}/{entry}")
 
     def deliver():
         for name, (_, rest) in halves.items():
-            rest.write.mode("append").parquet(f"{folder}/{name}.parquet")
+            rest.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
     return folder, deliver
 
 
-@pytest.mark.parametrize("job", [sessions.load_session_exports, sessions.current_session_state, rivals.ingest_rival_film])
+LOADED_BY_FILE = {sessions.load_session_exports: "typed", rivals.ingest_rival_film: "rival_film/rows", rivals.ingest_rival_total: "rival_total/rows"}
+
+
+@pytest.mark.parametrize("job", [*LOADED_BY_FILE, sessions.current_session_state, rivals.ingest_rival_film_idempotent])
 def test_second_delivery_equals_a_fresh_load(spark, arriving, scratch_dir, job):
     folder, deliver = arriving
-    job(spark, folder, location=f"{scratch_dir}/kept")
+    first = job(spark, folder, location=f"{scratch_dir}/kept").count()
     deliver()
     spark.catalog.clearCache()
-    same(job(spark, folder, location=f"{scratch_dir}/kept"), job(spark, folder, location=f"{scratch_dir}/fresh"))
+    whole = job(spark, folder, location=f"{scratch_dir}/kept")
+    same(whole, job(spark, folder, location=f"{scratch_dir}/fresh"))
+    if job in LOADED_BY_FILE:  # the second delivery stored nothing but its own rows
+        stored = spark.read.option("basePath", f"{scratch_dir}/kept/{LOADED_BY_FILE[job]}").parquet(*glob.glob(f"{scratch_dir}/kept/{LOADED_BY_FILE[job]}/batch=*/attempt=*"))
+        assert sorted(r["count"] for r in stored.groupBy("load").count().collect()) == sorted([first, whole.count() - first])
     count = lambda: sum(len(files) for _, _, files in os.walk(f"{scratch_dir}/kept"))
     before = count()
     job(spark, folder, location=f"{scratch_dir}/kept")
     assert count() == before
 
 
+def test_removed_and_changed_files(spark, arriving, scratch_dir):
+    """Rows of a removed file stay, those of a changed one are replaced."""
+    folder, deliver = arriving
+    kept = lambda: rivals.ingest_rival_total(spark, folder, location=f"{scratch_dir}/kept")
+    deliver()
+    whole = kept().checkpoint()
+    files = sorted(glob.glob(f"{folder}/rival_total_sheet.parquet/*.parquet"))
+    os.remove(files[0])  # made by this test
+    same(kept(), whole)
+    crc = lambda path: os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc")
+    for source, target in ((files[1], files[0]), (crc(files[1]), crc(files[0]))):
+        shutil.copyfile(source, target)
+    spark.catalog.clearCache()
+    same(kept(), rivals.ingest_rival_total(spark, folder, location=f"{scratch_dir}/fresh"))
+
+
+def test_many_batches_are_read_in_one_scan(spark, scratch_dir):
+    schema = T.StructType([T.StructField("value", T.LongType()), T.StructField("day", T.DateType())])
+    table = AppendTable(spark, f"{scratch_dir}/table", schema, ["day"])
+    day = F.when(F.col("id") > 0, F.date_add(F.lit("2025-06-01").cast("date"), F.col("id").cast("int")))
+    for name in ("one", "1e5", "2025-06-01", "film=x%"):
+        table.append(spark.range(3).select(F.col("id").alias("value"), day.alias("day")), name)
+    rows = table.read()
+    assert rows.schema == schema and rows.count() == 12 and rows.where("day is null").count() == 4
+    plan = rows.where("day = '2025-06-02'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 and "Union" not in plan and "PartitionFilters: [isnotnull(day" in plan
+
+
 def test_empty_first_run_leaves_history_open(spark, sf001, scratch_dir):
     table = history.history_store(spark, sf001, f"{scratch_dir}/history")
     rows = table.read().where("film_name is not null").limit(3).withColumn("film_name", F.lit("made-up film")).withColumn("fetch_date", F.lit("2025-07-01").cast("date"))

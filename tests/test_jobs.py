@@ -79,6 +79,51 @@ def test_exported_workbook_round_trip(spark, sf01, scratch_dir):
     assert not report.export_report_workbooks(spark, sf01, location=scratch_dir).collect()[0].written
 
 
+def test_workbooks_of_odd_titles_and_many_parts(spark, sf001, scratch_dir):
+    from marquee.sinks.workbooks import write_report_workbooks
+    from marquee.sources import xlsx
+
+    titles = ["plain", "a/b", "a:b", "a_b", "..", "长" * 300, "", None]
+    one = read_table(spark, sf001, "report_history").limit(1)
+    names = spark.createDataFrame([(t,) for t in titles], "film_name string")
+    rows = one.drop("film_name").crossJoin(names).join(spark.range(7).select(F.col("id").alias("people")).withColumn("n", F.lit(1)), F.lit(True)).drop(
+        one.people, "n").unionByName(one)
+    books = write_report_workbooks(rows, f"{scratch_dir}/books", "2025-06-14", rows_per_workbook=4).collect()
+    assert len({b.path for b in books}) == len(books) == 2 * len(titles) + 1
+    assert {b.rows for b in books if b.film_name == "a/b"} == {3, 4}
+    for b in books:
+        with open(b.path, "rb") as fh:
+            data = fh.read()
+        assert len(xlsx.read_sheet(data, xlsx.sheet_names(data)[0])) == b.rows + 1
+    fewer = write_report_workbooks(rows.where("people < 2"), f"{scratch_dir}/books", "2025-06-14").collect()
+    assert all(not b.written and b.rows == 4 for b in fewer if b.film_name in titles)
+
+
+def test_workbook_rows_are_written_one_by_one():
+    """A million cells would take over 100 MB as text; the file is written to a stream that can't go back."""
+    import io
+    import tracemalloc
+
+    from marquee.sources import xlsx
+
+    class Sink(io.RawIOBase):
+        size = 0
+
+        def writable(self):
+            return True
+
+        def write(self, data):
+            self.size += len(data)
+            return len(data)
+
+    tracemalloc.start()
+    try:
+        assert xlsx.stream_workbook(Sink(), [("many", ["n"], ((i, "a cell of some length") for i in range(60_000)))]) == [60_000]
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def _per_date_comparisons(spark, folder, films_by_date):
     out = None
     for d, films in films_by_date.items():
@@ -317,6 +362,17 @@ def test_kmeans_recovers_planted_groups(spark):
     assert got["A0"] != got["B0"]
 
 
+def test_backtest_keeps_horizons_without_a_factor(spark):
+    """A held-out day 5 days ahead is scored though only 1 and 3 days ahead were fitted."""
+    from marquee.operators import markets as mk
+
+    day = F.date_add(F.lit("2025-06-01").cast("date"), F.col("day"))
+    cells = lambda rows, names: spark.createDataFrame([("c", "f", *r) for r in rows], f"pos_cinema_name string, film_name string, day int, {names}").withColumn("business_day", day)
+    triangle = cells([(0, 1, 50.0), (0, 3, 20.0), (9, 1, 40.0), (9, 5, 10.0)], "days_ahead int, bo double")
+    got = mk.backtest(triangle, cells([(0, 100.0), (9, 90.0)], "final_bo double"), F.lit("2025-06-05").cast("date")).collect()
+    assert {r.days_ahead: (r.factor, r.model_mae) for r in got} == {1: (2.0, 10.0), 5: (5.0, 40.0)}
+
+
 def test_forecast_backtest_beats_naive(spark, sf01):
     rows = {r.days_ahead: r for r in markets.forecast_backtest(spark, sf01).collect()}
     assert rows and all(r.cells > 0 for r in rows.values())
