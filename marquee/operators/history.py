@@ -97,3 +97,30 @@ def session_average(history: DataFrame) -> DataFrame:
         F.avg("day_sessions").alias("avg_session"),
         F.max("day_sessions").cast("long").alias("max_session"),
     )
+
+
+def differing_runs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(fetch_date, film_name) whose rows differ as a multiset, with counts and sums on both sides."""
+    sides = before.select(*REPORT_COLUMNS, F.lit(1).alias("side")).unionByName(after.select(*REPORT_COLUMNS, F.lit(-1).alias("side")))
+    old, new = F.col("side") == 1, F.col("side") == -1
+    rows = sides.groupBy(*REPORT_COLUMNS).agg(F.count(F.when(old, 1)).alias("old"), F.count(F.when(new, 1)).alias("new"))
+    total = lambda c, n, kind: F.coalesce(F.sum(F.col(c) * F.col(n)), F.lit(0)).cast(kind)
+    return rows.groupBy("fetch_date", "film_name").agg(
+        F.max(F.abs(F.col("old") - F.col("new"))).alias("apart"),
+        F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"),
+        total("people", "old", "long").alias("people_before"), total("people", "new", "long").alias("people_after"),
+        total("bo", "old", "double").alias("bo_before"), total("bo", "new", "double").alias("bo_after")).where("apart > 0").drop("apart")
+
+
+def report_outcomes(reported: DataFrame, final: DataFrame, cinemas: DataFrame) -> DataFrame:
+    """Each pre-sale figure of an own cinema beside what it finally sold that day.
+
+    ``final`` holds people and box office by sales name, cleaned title and business day.
+    """
+    key = ["fetch_date", "film_date", "film_name", "cinema_code"]
+    told = reported.where(is_own_row()).groupBy(*key).agg(F.max("people").alias("presale_people"), F.max("bo").alias("presale_bo"))
+    sold = final.join(cinemas.select("cinema_code", F.col("vista_cinema_name").alias("pos_cinema_name")), "pos_cinema_name").select(
+        "cinema_code", "film_name", F.col("business_day").alias("film_date"), F.col("people").alias("final_people"), F.col("bo").alias("final_bo"))
+    return told.join(sold, ["cinema_code", "film_name", "film_date"], "left").select(
+        *key, F.datediff("film_date", "fetch_date").alias("days_ahead"), "presale_people", "presale_bo", "final_people", "final_bo",
+        F.when(F.col("final_people") != 0, F.col("presale_people") / F.col("final_people")).alias("sold_share"))

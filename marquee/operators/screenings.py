@@ -83,6 +83,12 @@ def chain_film_day_totals(exports: DataFrame) -> DataFrame:
     return totals.where(F.col("business_day").isNotNull())
 
 
+def cinema_film_finals(exports: DataFrame) -> DataFrame:
+    """Per cinema, film and business day: people and box office of each screening's latest version."""
+    rows = open_current(exports, ["pos_cinema_name", "people", "bo"])
+    return rows.groupBy("pos_cinema_name", F.col("film").alias("film_name"), "business_day").agg(_long_sum("people").alias("people"), _money_sum("bo").alias("bo"))
+
+
 def film_day_totals(rows: DataFrame) -> DataFrame:
     """Per film and business day: cinemas, screenings, money and occupancy."""
     return (

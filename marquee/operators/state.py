@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.sessions import EXPORT_COLUMNS
@@ -29,22 +29,23 @@ VERSION_ORDER = [
 ]
 
 
-def latest_state(exports: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def latest_state(exports: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ("session_id",)) -> DataFrame:
     """One row per session_id: the chosen version, with the requested columns.
 
+    ``keys`` may name further columns, such as ``export_date`` for one row per
+    screening and export.
+
     One ``max`` over a struct whose leading fields are the version order and
     whose fields are also the row itself, so each shuffled row carries every
     column once.
     """
     cols = list(columns or EXPORT_COLUMNS)
-    carried = [c for c in cols if c != "session_id"]
     flagged = exports.select(
-        "session_id",
-        *[c for c in EXPORT_COLUMNS if c != "session_id"],
+        *dict.fromkeys([*keys, *EXPORT_COLUMNS]),
         F.coalesce(F.col("is_latest") == F.lit(LATEST_YES), F.lit(False)).alias("__latest"),
     )
     best = F.max(F.struct(*VERSION_ORDER)).alias("v")
-    return flagged.groupBy("session_id").agg(best).select("session_id", *[f"v.{c}" for c in carried])
+    return flagged.groupBy(*keys).agg(best).select(*[c if c in keys else f"v.{c}" for c in dict.fromkeys(["session_id", *cols])])
 
 
 def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -54,3 +55,22 @@ def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
     any order, gives the same state.
     """
     return latest_state(state.select(*EXPORT_COLUMNS).unionByName(incoming.select(*EXPORT_COLUMNS)))
+
+
+#: What a screening's version consists of.
+CONTENT = ["pos_cinema_name", "hall_name", "film_name", "show_time", "status", "bo", "people", "seats"]
+
+
+def version_history(days: DataFrame) -> DataFrame:
+    """Versions of each screening from its state in every export that held it.
+
+    A version lasts until the next export with other content; exports without
+    the screening end nothing. Windows hold one screening's exports.
+    """
+    screening = Window.partitionBy("session_id").orderBy("export_date")
+    content = F.struct(*CONTENT)
+    begins = F.when(F.lag("export_date").over(screening).isNull() | ~content.eqNullSafe(F.lag(content).over(screening)), 1).otherwise(0)
+    versions = days.withColumn("begins", begins).withColumn("version", F.sum("begins").over(screening)).groupBy("session_id", "version").agg(
+        F.min("export_date").alias("valid_from"), F.count("*").alias("exports"), F.first(content).alias("content"))
+    return versions.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("session_id").orderBy("version"))).select(
+        "session_id", "valid_from", "valid_to", "exports", "content.*")

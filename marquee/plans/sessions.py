@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions import clean_title
-from marquee.operators import audits, screenings, sessions as ss
-from marquee.operators.state import latest_state, merge_state
+from marquee.operators import audits, demand, planning, screenings, sessions as ss
+from marquee.operators.near_titles import near_titles
+from marquee.operators.state import latest_state, merge_state, version_history
 from marquee.plans.defaults import DEFAULT_AS_OF
 from marquee.plans.deliveries import load_files, rows_of_files, table_files
-from marquee.schemas import SESSION_EXPORTS, TYPED_EXPORTS
-from marquee.sinks.tables import AppendTable, VersionedTable
+from marquee.schemas import SESSION_EXPORTS, SESSION_VERSIONS, TYPED_EXPORTS
+from marquee.sinks.tables import AppendTable, VersionedTable, commit_once
 from marquee.sources import read_table
 from marquee.storage import store_location
 
@@ -112,6 +113,53 @@ def current_session_state(spark: SparkSession, data_dir: str, location: str | No
     return state.read()
 
 
+def session_version_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Every screening's versions over all exports, stored; later exports extend them.
+
+    The state of each screening in each export is stored once per file. The
+    versions are derived from these states, and derived again only after a
+    delivery.
+    """
+    root = store_location(spark, "session_version_history", data_dir, location)
+    raw, files = _exports(spark, data_dir), table_files(spark, data_dir, "session_exports")
+    load = lambda paths: {"states": latest_state(rows_of_files(raw, paths), [*SESSION_EXPORTS.fieldNames(), "file"], keys=["export_date", "session_id", "file"])}
+    states = load_files(spark, root, files, {"states": SESSION_EXPORTS}, load, partition_by=["export_date"], keep_removed=True)["states"]
+    delivered = files.agg(F.sum(F.col("version").cast("decimal(38,0)"))).first()[0]
+    # An export that came as several files has one state for each; the usual rule picks among them.
+    return commit_once(
+        spark, f"{root}/versions/files-{delivered}", lambda: version_history(latest_state(states, keys=["export_date", "session_id"])), SESSION_VERSIONS)
+
+
+def hall_double_bookings(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Screenings that one hall can't all hold because they start too close together."""
+    return planning.hall_double_bookings(_exports(spark, data_dir), gap_minutes)
+
+
+def hall_programme_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Halls that should trade programmes on a coming day, so that demand meets seats."""
+    return planning.hall_programme_swaps(_exports(spark, data_dir))
+
+
+def schedule_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A coming day's screenings shared out among a cinema's films by tickets sold."""
+    return planning.schedule_reallocation(_exports(spark, data_dir))
+
+
+def film_cinema_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a film draws more or fewer people than film and cinema generally do."""
+    return demand.film_cinema_affinity(_exports(spark, data_dir))
+
+
+def presale_share_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a film's share of the chain's pre-sold tickets moves to a new level."""
+    return demand.presale_share_shifts(_exports(spark, data_dir))
+
+
+def film_title_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of exports and rival sheets that probably name one film."""
+    return near_titles(_exports(spark, data_dir), read_table(spark, data_dir, "rival_film_sheet"))
+
+
 def late_session_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return screenings.late_session_corrections(_exports(spark, data_dir))
 

@@ -109,6 +109,12 @@ REPORT_LABELS = {
     "avg_session": "以往场次上限",
 }
 
+# Versions of a screening over all exports.
+SESSION_VERSIONS = struct(
+    ("session_id", L), ("valid_from", DT), ("valid_to", DT), ("exports", L),
+    *((n, SESSION_EXPORTS[n].dataType) for n in ("pos_cinema_name", "hall_name", "film_name", "show_time", "status", "bo", "people", "seats")),
+)
+
 # Sheet headers of the competitor workbooks mapped to column names, in sheet order.
 RIVAL_FILM_HEADERS = {
     "影院编码": "compete_cinema_code",
