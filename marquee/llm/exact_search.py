@@ -71,7 +71,7 @@ def best_rows(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
 
 
 def top_k(queries: DataFrame, rows: DataFrame, k: int, row_id: str = "vec_id", vector: str = "vector",
-          query_block: int = 1024, row_block: int = 16384) -> DataFrame:
+          query_block: int = 8192, row_block: int = 16384) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id, rank, row_id, score``.
 
     ``vector`` holds whole numbers; shorter vectors count as padded with zeros.
@@ -81,8 +81,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, row_id: str = "vec_id", v
     are returned; empty tables give no rows.
 
     Every query block meets every row block, so each side is sent once per
-    block of the other: larger ``query_block`` means less traffic, at
-    ``row_block`` scores of working memory per query.
+    block of the other. A task holds one block of both, and the scores of one
+    query at a time.
     """
     asked = queries.where(F.col(row_id).isNotNull()).groupBy(F.col(row_id).alias("row_id")).agg(F.min(vector).alias("vector"))
     held = rows.where(F.col(row_id).isNotNull()).select(F.col(row_id).alias("row_id"), F.col(vector).alias("vector"))

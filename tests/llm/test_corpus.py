@@ -283,8 +283,56 @@ def test_jaccard_join_equals_brute_force(spark):
     assert kept == {i for i in range(len(texts)) if label[i] == i}
 
 
+def test_marks_equal_brute_force(spark):
+    """A window of one keeps every run's hash, from which the least of each window is chosen here."""
+    random.seed(7)
+    texts = [*TEXTS, *[" ".join(random.choice("abc") for _ in range(n)) for n in (3, 5, 11, 12, 13, 40, 200)]]
+    df = winnowing.add_marks(winnowing.add_marks(rows(spark, texts), "text", "every", window=1), "text", "marks")
+    for r in df.collect():  # a mark holds the hash, then the place counted down
+        want = {min(r.every[i:i + 8]) for i in range(max(1, len(r.every) - 7))} if r.every else set()
+        assert set(r.marks) == want and len(r.marks) == len(want)
+
+
+def luhn(digits):
+    return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_plain_patterns_equal_python(spark):
+    """All addresses, numbers and credentials are random or made up for the test."""
+    random.seed(12)
+    card = lambda: next(d for d in iter(lambda: "".join(random.choices("0123456789", k=random.randint(15, 19))), None) if luhn(d))
+    parts = [lambda: "".join(random.choices("0123456789", k=random.randint(1, 5))), lambda: random.choice(".. +-()@é\n="), card, lambda: " ".join(card()[i::4] for i in range(4)),
+             lambda: random.choice(["a@b.cd", "x.y", "AKIA" + "Z9" * random.randint(5, 9), "Token: ", "password=", "api_key='", "ab12" * random.randint(6, 10), "1.2.3.4", "+1 555 0100"])]
+    texts = ["".join(random.choice(parts)() for _ in range(random.randint(1, 25))) for _ in range(1500)]
+    digits = lambda m: re.sub(r"\D", "", m.group())
+    personal = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+                "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(n) <= 255 for n in m.group().split("."))),
+                "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+                "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)}
+    secrets = {"assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 8),
+               "access": (r"AKIA[A-Z0-9]+", lambda m: len(m.group()) >= 16), "hex": (r"[0-9a-f]+", lambda m: len(m.group()) >= 32)}
+    find = lambda text, patterns: {(kind, *m.span()) for kind, (p, passes) in patterns.items() for m in re.finditer(p, text, re.ASCII) if passes(m)}
+    counts = Counter()
+    for r in personal_data.add_checked(rows(spark, texts)).collect():
+        found = {(s.kind, s.start, s.end) for s in r.checked}
+        assert found == find(r.text, personal), r.text
+        found |= {(s["kind"], s["start"], s["end"]) for s in secret_scan.find_secrets(r.text) if s["layer"] == 0}
+        assert found == find(r.text, personal | secrets), r.text
+        counts.update(kind for kind, _, _ in found)
+    assert min(counts[k] for k in personal | secrets) > 10
+
+
 def test_empty_tables(spark):
     none = rows(spark).where("false")
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    assert bpe.decode(bpe.encode(none, path), path).count() == 0
+    assert winnowing.add_marks(none, "text", "marks").count() == 0
+    vectors = none.select(F.col("doc_id").alias("vec_id"), F.array("doc_id").alias("vector"))
+    assert exact_search.top_k(vectors, vectors, 3).count() == 0
+    assert html_text.extract(none.select("doc_id", F.col("source").alias("url"), F.col("text").alias("html"))).count() == 0
+    assert personal_data.find(none, personal_data.fit(none)).count() == 0
+    labels = none.select("doc_id", F.col("doc_id").alias("rude"), F.col("doc_id").alias("toxic"))
+    assert toxicity.predict(none, toxicity.fit(none, labels, ["rude", "toxic"])).count() == 0
     assert context_tree.score(none, F.lit(True)).count() == 0
     assert jaccard_join.join(none).count() == 0
     assert mixing.mix(none, F.length("text").cast("long")).count() == 0
