@@ -28,9 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 import regex
 
+from marquee.llm.stages import give_back_memory
+
 MAX_KNOWN_WORDS = 1_000_000
 #: Code points of text handled together, which bounds a worker's memory.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 250_000
 
 
 def byte_symbols() -> list[str]:
@@ -224,6 +226,7 @@ def encode(df: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "
     name = _ship(df, vocabulary_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()  # of an earlier stage
         vocabulary = _vocabulary(name)
         for batch in batches:
             texts = batch.column(batch.schema.names.index(text))

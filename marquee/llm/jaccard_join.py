@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.stages import keep
+from marquee.llm.stages import keep, tidy
 from marquee.llm.word_hash import distinct, joined, mixed, pack, run_hashes, unpack, word_hashes
 from marquee.operators.components import components
 from marquee.schemas import struct
@@ -124,10 +124,10 @@ def with_rare_members(docs: DataFrame, width: int, percent: int, block_bytes: in
     number = T.LongType()
     shape = struct(("doc_id", docs.schema["doc_id"].dataType), ("n", number), ("class", number), ("members", T.BinaryType()),
                    ("scanned", number), ("lists", T.ArrayType(number)), ("subsets", T.ArrayType(number)))
-    asked = docs.groupBy("block").applyInArrow(ask, "part int, block long, keys binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(answer, "block long, part int, levels binary")
+    asked = docs.groupBy("block").applyInArrow(tidy(ask), "part int, block long, keys binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(tidy(answer), "block long, part int, levels binary")
     return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        choose, shape)
+        tidy(choose), shape)
 
 
 def light_boundary(found: DataFrame) -> int:
@@ -216,7 +216,7 @@ def join(docs: DataFrame, width: int = 5, percent: int = 80, block_docs: int = 4
         (F.col("own") > F.col("other")).cast("int").alias("side"))
     links = keep(
         meeting.join(classes.select("class", "copies", "members"), "class").groupBy("cluster", "small", "one", "two")
-        .applyInArrow(lambda t: overlaps(t, percent), "class long, root long, links long"))
+        .applyInArrow(tidy(lambda t: overlaps(t, percent)), "class long, root long, links long"))
 
     tied = components(links.where(F.col("class") != F.col("root")).select(F.col("class").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("class").agg(F.sum("links").alias("links"))
