@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import clean_title, format_tag, ratio, show_hour
 from marquee.operators import sessions as ss
-from marquee.operators.state import latest_state
+from marquee.operators.state import latest_state, version
 from marquee.schemas import MONEY
 
 
@@ -209,24 +209,19 @@ def late_session_corrections(exports: DataFrame) -> DataFrame:
     """Screenings whose final version came from an export dated after the show.
 
     The business day is that of the newest version with a readable show time;
-    the final figures come from the newest version of all.
+    the final figures come from the newest version of all. All three versions
+    of a screening are found where its rows meet, after a single shuffle.
     """
-    rule = ["export_date", "is_latest", "updated_at"]
-    readable = ss.with_show_time(exports).where(F.col("show_ts").isNotNull()).select(*exports.columns)
-    day = ss.with_show_time(latest_state(readable, [*rule, "show_time"])).select("session_id", "business_day")
-    final = latest_state(exports, [*rule, "people", "bo"]).join(day, "session_id").select(
-        "session_id", "business_day", F.col("export_date").alias("late_export"),
-        F.col("people").alias("people_after"), F.col("bo").alias("bo_after"),
-    ).where(F.col("late_export") > F.col("business_day"))
-    days = final.select("session_id", "business_day")
-    early = exports.join(days, "session_id").where(F.col("export_date") <= F.col("business_day"))
-    on_time = latest_state(early, ["export_date", "people", "bo", "is_latest", "updated_at"]).select(
-        "session_id", F.col("people").alias("people_before"), F.col("bo").alias("bo_before")
-    )
-    return final.join(on_time, "session_id").select(
-        "session_id", "business_day", "late_export", "people_before", "people_after",
-        (F.col("people_after") - F.col("people_before")).alias("people_change"),
-        "bo_before", "bo_after",
+    rows = ss.with_show_time(exports).select("session_id", "business_day", version().alias("v"))
+    readable = F.when(F.col("business_day").isNotNull(), F.struct("v", "business_day"))
+    dated = rows.select("session_id", "v", F.max(readable).over(Window.partitionBy("session_id"))["business_day"].alias("business_day"))
+    ends = dated.groupBy("session_id", "business_day").agg(
+        F.max("v").alias("after"), F.max(F.when(F.col("v.export_date") <= F.col("business_day"), F.col("v"))).alias("before"))
+    return ends.where(F.col("before").isNotNull() & (F.col("after.export_date") > F.col("business_day"))).select(
+        "session_id", "business_day", F.col("after.export_date").alias("late_export"),
+        F.col("before.people").alias("people_before"), F.col("after.people").alias("people_after"),
+        (F.col("after.people") - F.col("before.people")).alias("people_change"),
+        F.col("before.bo").alias("bo_before"), F.col("after.bo").alias("bo_after"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.sessions import EXPORT_COLUMNS
@@ -29,6 +29,12 @@ VERSION_ORDER = [
 ]
 
 
+def version() -> Column:
+    """A delivered row as one value; of two rows of a screening, the greater is the later version."""
+    latest = F.coalesce(F.col("is_latest") == F.lit(LATEST_YES), F.lit(False))
+    return F.struct(*[latest.alias(c) if c == "__latest" else F.col(c) for c in VERSION_ORDER])
+
+
 def latest_state(exports: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ("session_id",)) -> DataFrame:
     """One row per session_id: the chosen version, with the requested columns.
 
@@ -40,12 +46,8 @@ def latest_state(exports: DataFrame, columns: Sequence[str] | None = None, keys:
     column once.
     """
     cols = list(columns or EXPORT_COLUMNS)
-    flagged = exports.select(
-        *dict.fromkeys([*keys, *EXPORT_COLUMNS]),
-        F.coalesce(F.col("is_latest") == F.lit(LATEST_YES), F.lit(False)).alias("__latest"),
-    )
-    best = F.max(F.struct(*VERSION_ORDER)).alias("v")
-    return flagged.groupBy(*keys).agg(best).select(*[c if c in keys else f"v.{c}" for c in dict.fromkeys(["session_id", *cols])])
+    return exports.groupBy(*keys).agg(F.max(version()).alias("v")).select(
+        *[c if c in keys else f"v.{c}" for c in dict.fromkeys(["session_id", *cols])])
 
 
 def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
