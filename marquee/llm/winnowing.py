@@ -3,6 +3,8 @@
 Every run of ``k`` words is hashed. Of each ``window`` neighbouring hashes the
 smallest is kept, the rightmost on ties, together with its place. Two texts
 that share a run of ``k + window - 1`` words or more therefore share a mark.
+Short texts have hardly such a run left once a part of them is edited. They
+also keep the hash of every two neighbouring words.
 Words end at ASCII white space; signs of scripts written without spaces count
 as words of their own.
 """
@@ -31,25 +33,31 @@ def add_marks(df: DataFrame, text: str, marks: str, k: int = 5, window: int = 8)
     """Add ``marks``: an array of long, read by ``mark_hash`` and ``mark_place``.
 
     A text of fewer than ``k`` words is one run; one with fewer runs than the
-    window has one mark. Null texts and texts without words have none. Equal
-    texts have equal marks. ``window`` is a power of two. A column named like
-    the result is replaced.
+    window has one mark of such a run. Texts of fewer than twice the guaranteed
+    ``k + window - 1`` words then list the marks of all their word pairs. A
+    longer text that loses less than half of its words at one end needs none.
+    Null texts and texts without words have no marks. Equal texts have equal
+    marks. ``window`` is a power of two. A column named like the result is
+    replaced.
     """
     if window & (window - 1):
         raise ValueError("window must be a power of two")
     df = add_words(df, text, "__words")
     n = F.size("__words")
     held = lambda i, j: F.get(F.col("__words"), i + j)
-    code = lambda _, i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(*[held(i, j) for j in range(k)]), 32), 31).bitwiseOR(
+    code = lambda width: lambda _, i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(*[held(i, j) for j in range(width)]), 32), 31).bitwiseOR(
         (F.lit(PLACES) - i).cast("long"))
-    df = df.withColumn("__least", F.transform(F.slice("__words", 1, F.greatest(n - (k - 1), F.least(n, F.lit(1)))), code))
+    pairs = F.when((n > 2) & (n < 2 * (k + window - 1)), F.transform(F.slice("__words", 1, n - 1), code(2)))
+    least = F.transform(F.slice("__words", 1, F.greatest(n - (k - 1), F.least(n, F.lit(1)))), code(k))
+    df = df.withColumns({"__least": least, "__pairs": pairs}).drop("__words")
     reach = 1
     while reach < window:  # least of 2, 4, 8 ... neighbours
         shorter = F.greatest(F.size("__least") - reach, F.lit(0))
         paired = F.zip_with(F.slice("__least", 1, shorter), F.slice("__least", reach + 1, shorter), lambda a, b: F.least(a, b))
         df = df.withColumn("__least", F.when(shorter > 0, paired).otherwise(F.slice(F.array_sort("__least"), 1, 1)))
         reach *= 2
-    return df.withColumn(marks, F.array_distinct("__least")).drop("__words", "__least")
+    found = F.array_distinct("__least")
+    return df.withColumn(marks, F.when(F.col("__pairs").isNull(), found).otherwise(F.array_union(found, "__pairs"))).drop("__least", "__pairs")
 
 
 def mark_hash(mark: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections import Counter, defaultdict
+import functools
 import gzip
 import math
 import os
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+import xxhash
 
 from marquee.llm import bpe, context_tree, exact_search, html_text, jaccard_join, mixing, personal_data, secret_scan, toxicity, winnowing
 
@@ -284,15 +286,40 @@ def test_jaccard_join_equals_brute_force(spark):
 
 
 def test_marks_equal_brute_force(spark):
-    """A window of one keeps every run's hash, from which the least of each window is chosen here."""
+    """The least hash of every window, and all word pairs of texts under 24 words."""
     random.seed(7)
-    texts = [*TEXTS, *[" ".join(random.choice("abc") for _ in range(n)) for n in (3, 5, 11, 12, 13, 40, 200)]]
-    df = winnowing.add_marks(winnowing.add_marks(rows(spark, texts), "text", "every", window=1), "text", "marks")
-    for r in df.collect():  # a mark holds the hash, then the place counted down
-        want = {min(r.every[i:i + 8]) for i in range(max(1, len(r.every) - 7))} if r.every else set()
+    texts = [*TEXTS, *[" ".join(random.choice("abc") for _ in range(n)) for n in (2, 3, 5, 11, 12, 13, 23, 24, 40, 200)]]
+    for text, r in zip(texts, winnowing.add_marks(rows(spark, texts), "text", "marks").orderBy("doc_id").collect(), strict=True):
+        if re.search(winnowing.UNSPACED, text or ""):
+            continue  # signs that stand without spaces are words of their own
+        words = WORD.findall(text or "")
+
+        def runs(width):  # a mark holds the upper half of the hash, then the place counted down
+            hashes = [functools.reduce(lambda h, w: xxhash.xxh64(w.encode(), seed=h).intdigest(), words[i:i + width], 42)
+                      for i in range(max(1, len(words) - width + 1))]
+            return [(h >> 32 << 31) | ((1 << 31) - 1 - i) for i, h in enumerate(hashes)]
+
+        want = {min(runs(5)[i:i + 8]) for i in range(max(1, len(runs(5)) - 7))} if words else set()
+        want |= set(runs(2)) if 2 < len(words) < 24 else set()
         assert set(r.marks) == want and len(r.marks) == len(want)
 
 
+def test_texts_of_any_length_share_marks_with_an_edited_copy(spark):
+    random.seed(8)
+    word = lambda: "".join(random.choices("abcdefghij", k=5))
+    pairs = []
+    for n in [*range(5, 70)] * 2:
+        text, other = (" ".join(word() for _ in range(n)) for _ in range(2))
+        cut = len(text) // 3
+        pairs.append((text, text[:len(text) - cut] + other[:cut], other))
+    df = spark.createDataFrame(pairs, "text string, edited string, other string")
+    for c in df.columns:
+        df = winnowing.add_marks(df, c, f"{c}_marks")
+    found = winnowing.compare(df, {"copy": ("text_marks", "edited_marks"), "apart": ("text_marks", "other_marks")}).collect()
+    assert all(r["copy"] > 0 for r in found)
+    assert not any(r["apart"] > 0 for r in found)
+
+
 def luhn(digits):
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
