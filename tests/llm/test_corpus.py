@@ -299,7 +299,8 @@ def test_marks_equal_brute_force(spark):
                       for i in range(max(1, len(words) - width + 1))]
             return [(h >> 32 << 31) | ((1 << 31) - 1 - i) for i, h in enumerate(hashes)]
 
-        want = {min(runs(5)[i:i + 8]) for i in range(max(1, len(runs(5)) - 7))} if words else set()
+        every = runs(5)
+        want = {min(every[i:i + 8]) for i in range(max(1, len(every) - 7))} if words else set()
         want |= set(runs(2)) if 2 < len(words) < 24 else set()
         assert set(r.marks) == want and len(r.marks) == len(want)
 
