@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from marquee.operators import rivalry
 from marquee.plans import presale
+from marquee.sources import read_table
 
 
 def plan(df) -> str:
@@ -15,3 +17,8 @@ def test_comparison_rows_come_from_many_tasks(spark, sf01):
     rows = presale.presale_comparison_all_films(spark, sf01)
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) >= 12 and max(sizes) < sum(sizes) / 4
+
+
+def test_price_gaps_leave_out_rows_without_figures_first(spark, sf01):
+    gaps = rivalry.price_gap_response(read_table(spark, sf01, "report_history"))
+    assert "OR NOT (session" in plan(gaps).rsplit("Exchange", 1)[1]
