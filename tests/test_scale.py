@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marquee.operators import rivalry
-from marquee.operators.state import latest_state
+from marquee.operators.state import latest_state, version_history
 from marquee.plans import presale
 from marquee.sources import read_table
 
@@ -28,3 +28,8 @@ def test_price_gaps_leave_out_rows_without_figures_first(spark, sf01):
 def test_latest_state_sorts_only_what_one_task_keeps(spark, sf01):
     text = plan(latest_state(read_table(spark, sf01, "session_exports")))
     assert text.count("Exchange") == 1 and "Sort" not in text.rsplit("Exchange", 1)[1]
+
+
+def test_version_history_takes_one_shuffle(spark, sf01):
+    states = latest_state(read_table(spark, sf01, "session_exports"), keys=["export_date", "session_id"])
+    assert plan(version_history(states)).count("Exchange") == 1
