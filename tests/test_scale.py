@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import rivalry
 from marquee.operators.state import latest_state, version_history
-from marquee.plans import presale
+from marquee.plans import presale, sessions
 from marquee.sources import read_table
 
 
@@ -33,3 +33,18 @@ def test_latest_state_sorts_only_what_one_task_keeps(spark, sf01):
 def test_version_history_takes_one_shuffle(spark, sf01):
     states = latest_state(read_table(spark, sf01, "session_exports"), keys=["export_date", "session_id"])
     assert plan(version_history(states)).count("Exchange") == 1
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, sf01, scratch_dir):
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    read_table(spark, sf01, "session_exports").repartition(6).write.parquet(f"{scratch_dir}/in/session_exports.parquet")
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        typed = sessions.load_session_exports(spark, f"{scratch_dir}/in", location=f"{scratch_dir}/stored")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = typed.select("export_date", F.input_file_name().alias("file")).distinct().groupBy("export_date").count()
+    assert files.agg(F.max("count")).first()[0] > 1
