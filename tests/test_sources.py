@@ -80,3 +80,26 @@ def test_export_files_by_header(spark, tmp_path):
     for r in (first, second):
         assert (r.pos_cinema_name, r.film_name, r.status, r.is_latest) == ("Alpha", 'A "B", C', "", None)
         assert (r.session_id, r.bo, r.people, r.seats, str(r.updated_at)) == (7, 12.5, 3, 100, "2020-08-01 10:00:00")
+
+
+def test_a_large_export_is_read_by_several_tasks(spark, tmp_path):
+    """Made-up exports; only the one with a field that runs over two lines is read as a whole."""
+    from marquee.sources.exports import read_export_files
+
+    names = "影院,影片,场次时间,场次状态,是否最新,票房,人数,总座位数,上座率,session_id,hall_name,updated_at"
+    line = '"A ""B"", C",Film,2020-8-1 9:5:0,"",,12.5,3,100,0.03,{},1,2020-08-01 10:00:00'
+    rows = [line.format(i) for i in range(2000)]
+    (tmp_path / "SessionRevenue_20200801.csv").write_text("\n".join([names, *rows]) + "\n", "utf-8")
+    (tmp_path / "SessionRevenue_20200802.csv").write_text("\n".join([names, *rows]).replace("Film", '"Fi\nlm"') + "\n", "utf-8")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "32k")
+        found = read_export_files(spark, [str(f) for f in sorted(tmp_path.glob("*.csv"))]).withColumn("task", F.spark_partition_id()).groupBy(
+            "export_date", "pos_cinema_name", "film_name", "status", "is_latest").agg(
+            F.countDistinct("session_id").alias("rows"), F.countDistinct("task").alias("tasks")).orderBy("export_date").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert [(r.pos_cinema_name, r.film_name, r.status, r.is_latest, r.rows) for r in found] == [
+        ('A "B", C', "Film", "", None, 2000), ('A "B", C', "Fi\nlm", "", None, 2000)]
+    assert found[0].tasks > 1 and found[1].tasks == 1
