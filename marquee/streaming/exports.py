@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators import sessions as ss
 from marquee.operators.screenings import film_day_totals
-from marquee.operators.state import merge_state
+from marquee.operators.state import merge_state, merge_state_noting_changes
 from marquee.functions import clean_title
 from marquee.schemas import SESSION_EXPORTS, TYPED_EXPORTS
 from marquee.sinks.tables import VersionedTable
 
+# Stored beside each screening's state when totals are kept: what the last batch changed.
+_CHANGES = [T.StructField("arrived", T.BooleanType()), T.StructField("time_before", T.StringType())]
+
 CHAIN_TOTALS_SCHEMA = (
     "film_name string, business_day date, cinemas bigint, screenings bigint, "
     "bo decimal(18,2), people bigint, seats bigint, occupancy double"
@@ -61,8 +65,8 @@ def read_typed(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(TYPED_EXPORTS).parquet(f"{store}/typed").select(*TYPED_EXPORTS.fieldNames())
 
 
-def _state_table(spark: SparkSession, store: str) -> VersionedTable:
-    return VersionedTable(spark, f"{store}/state", SESSION_EXPORTS)
+def _state_table(spark: SparkSession, store: str, with_changes: bool = False) -> VersionedTable:
+    return VersionedTable(spark, f"{store}/state", T.StructType(SESSION_EXPORTS.fields + _CHANGES * with_changes))
 
 
 def _totals_table(spark: SparkSession, store: str) -> VersionedTable:
@@ -80,25 +84,22 @@ def maintain_state(
     With ``with_totals`` the chain totals per film and business day are also
     republished after every batch: only the business days touched by the batch
     (through a new row or the version it replaces) are recomputed from the
-    new state; other days keep their previous totals.
+    new state; other days keep their previous totals. The merge itself notes
+    which screenings a batch changed, and the days are a calendar, small enough
+    to broadcast: the state is shuffled once per batch.
     """
-    state = _state_table(spark, store)
+    state = _state_table(spark, store, with_totals)
     totals = _totals_table(spark, store)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         previous = state.latest_version(below=batch_id)
         old = state.read(previous) if previous is not None else spark.createDataFrame([], SESSION_EXPORTS)
-        new_state = merge_state(old, batch)
-        state.write(new_state, batch_id)
+        state.write((merge_state_noting_changes if with_totals else merge_state)(old, batch), batch_id)
         if not with_totals:
             return
         fresh = state.read(batch_id)
-        touched = batch.select("session_id").distinct()
-        replaced = old.join(touched, "session_id", "left_semi")
-        days = (
-            ss.readable(replaced.unionByName(batch.select(*SESSION_EXPORTS.fieldNames())))
-            .select("business_day").distinct()
-        )
+        times = fresh.where("arrived").select(F.explode(F.array("show_time", "time_before")).alias("show_time"))
+        days = F.broadcast(ss.readable(times).select("business_day").distinct().checkpoint())
         prior_version = totals.latest_version(below=batch_id)
         prior = totals.read(prior_version) if prior_version is not None else None
         recomputed = chain_totals(_rows_on_days(fresh, days))

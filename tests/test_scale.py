@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from marquee.operators import rivalry
-from marquee.operators.state import latest_state, version_history
+from marquee.operators import rivalry, screenings
+from marquee.operators.state import latest_state, merge_state_noting_changes, version_history
 from marquee.plans import presale, sessions
 from marquee.sources import read_table
+from marquee.streaming import exports as streamed
 
 
 def plan(df) -> str:
@@ -48,3 +49,18 @@ def test_a_large_day_is_written_by_several_tasks(spark, sf01, scratch_dir):
             spark.conf.set(k, v)
     files = typed.select("export_date", F.input_file_name().alias("file")).distinct().groupBy("export_date").count()
     assert files.agg(F.max("count")).first()[0] > 1
+
+
+def test_running_totals_shuffle_the_state_once(spark, sf01, scratch_dir):
+    """The merge notes the days that a batch changed, also the day that a moved screening left."""
+    rows = read_table(spark, sf01, "session_exports").where("show_time IS NOT NULL")
+    moved = rows.where("session_id % 3 = 0").withColumn("export_date", F.date_add("export_date", 60)).withColumn("show_time", F.lit("2030-1-2 12:0:0"))
+    for part in (rows, moved):
+        part.write.mode("append").parquet(f"{scratch_dir}/landing")
+        streamed.maintain_state(spark, f"{scratch_dir}/landing", f"{scratch_dir}/store", with_totals=True)
+    want = screenings.chain_film_day_totals(rows.unionByName(moved))
+    got = streamed.read_totals(spark, f"{scratch_dir}/store")
+    assert want.count() == got.count() and want.exceptAll(got.select(*want.columns)).isEmpty()
+    noted = merge_state_noting_changes(rows, moved)
+    assert plan(noted).count("Exchange") == 1
+    assert noted.where("arrived AND time_before IS NOT NULL AND time_before <> show_time").count() > 0
