@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from marquee.operators import rivalry, screenings
+from marquee.operators import rivalry, screenings, state
 from marquee.operators.state import latest_state, merge_state_noting_changes, version_history
 from marquee.plans import presale, sessions
 from marquee.sources import read_table
@@ -31,6 +31,13 @@ def test_latest_state_sorts_only_what_one_task_keeps(spark, sf01):
     assert text.count("Exchange") == 1 and "Sort" not in text.rsplit("Exchange", 1)[1]
 
 
+def test_latest_state_of_large_exports_comes_from_more_tasks(spark, sf01, monkeypatch):
+    exports = read_table(spark, sf01, "session_exports")
+    monkeypatch.setattr(state, "ROWS_PER_TASK", exports.count() // 40, raising=False)
+    sizes = [r["count"] for r in latest_state(exports).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 40 and max(sizes) < sum(sizes) / 20
+
+
 def test_version_history_takes_one_shuffle(spark, sf01):
     states = latest_state(read_table(spark, sf01, "session_exports"), keys=["export_date", "session_id"])
     assert plan(version_history(states)).count("Exchange") == 1
