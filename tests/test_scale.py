@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from marquee.operators import rivalry, screenings, state
+from marquee.operators import markets, rivalry, screenings, state
 from marquee.operators.state import latest_state, merge_state_noting_changes, version_history
 from marquee.plans import presale, sessions
 from marquee.sources import read_table
@@ -38,6 +40,12 @@ def test_latest_state_of_large_exports_comes_from_more_tasks(spark, sf01, monkey
     assert len(sizes) >= 40 and max(sizes) < sum(sizes) / 20
 
 
+def test_final_box_office_of_large_exports_sorts_small_parts(spark, sf01, monkeypatch):
+    exports = read_table(spark, sf01, "session_exports")
+    monkeypatch.setattr(state, "ROWS_PER_TASK", exports.count() // 40, raising=False)
+    assert re.search(r"hashpartitioning\(session_id#\d+L?, 4\d\)", plan(markets.final_box_office(exports)))
+
+
 def test_version_history_takes_one_shuffle(spark, sf01):
     states = latest_state(read_table(spark, sf01, "session_exports"), keys=["export_date", "session_id"])
     assert plan(version_history(states)).count("Exchange") == 1
