@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import markets, rivalry, screenings, state
 from marquee.operators.state import latest_state, merge_state_noting_changes, version_history
-from marquee.plans import presale, sessions
+from marquee.plans import market_response, presale, sessions
 from marquee.sources import read_table
 from marquee.streaming import exports as streamed
 
@@ -23,6 +23,12 @@ def test_comparison_rows_come_from_many_tasks(spark, sf01):
     assert len(sizes) >= 12 and max(sizes) < sum(sizes) / 4
 
 
+def test_last_known_rivals_read_the_sheet_once_and_broadcast_no_figures(spark, sf01):
+    rows = market_response.comparison_with_last_known_rivals(spark, sf01)
+    assert not [f for f in rows.inputFiles() if "rival_film_sheet" in f]  # stored before the steps that use it
+    assert re.search(r"SortMergeJoin \[compete_cinema_code#\d+, film_name#\d+, film_date#\d+, snapshot_date#\d+\]", plan(rows))
+
+
 def test_price_gaps_leave_out_rows_without_figures_first(spark, sf01):
     gaps = rivalry.price_gap_response(read_table(spark, sf01, "report_history"))
     assert "OR NOT (session" in plan(gaps).rsplit("Exchange", 1)[1]
